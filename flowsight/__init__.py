@@ -8,3 +8,11 @@ Every step is a DataFrame -> DataFrame function, so steps compose with
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks are shipped with their code, so
+# executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
