@@ -285,3 +285,20 @@ select g.flow_id, log_packet_count, duration, bytes_per_second, syn_ratio, ack_r
   is_burst::double as is_burst, l.label
 from ({GOLD_FEATURES}) g join ({LABEL_FLOWS}) l on g.flow_id = l.flow_id
 """
+
+LABEL_COUNTS = f"select label, count(*)::bigint as flows from ({LABEL_FLOWS}) l group by label"
+
+_FOLDER_PACKETS = "select c.folder, p.* from packets p join capture_files c on c.file_id = p.file_id"
+
+LABEL_SUMMARY_BY_FOLDER = (
+    "with packets as (" + _FOLDER_PACKETS + "), "
+    + "keyed as (" + KEYED_PACKETS.replace("select file_id, frame_number", "select folder, file_id, frame_number", 1)
+    + "), s as (" + SESSIONS.split(f"from ({KEYED_PACKETS}) k")[0]
+    .replace("select session_id,", "select folder, session_id,", 1)
+    + " from keyed k group by folder, session_id, protocol), "
+    + "l as (" + RULE_LABELS.split(f"from ({SESSIONS}) s")[0].replace("select session_id as flow_id,",
+                                                                        "select folder, session_id as flow_id,", 1)
+    + " , packet_count from s) "
+    + "select folder, label, count(*)::bigint as flows, sum(packet_count)::bigint as packets "
+    + "from l group by folder, label"
+)

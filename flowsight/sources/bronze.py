@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.functions.ranking import running_position
+from flowsight.schemas import BRONZE as BRONZE_SCHEMA
 from flowsight.schemas import PACKETS
 
 PACKET_TABLE_COLUMNS = [f.name for f in PACKETS.fields]
@@ -41,3 +42,71 @@ def conform_packets(packets: DataFrame, loaded_at: Column | None = None,
         *PACKET_TABLE_COLUMNS,
         (loaded_at if loaded_at is not None else F.current_timestamp()).alias("loaded_at"),
     )
+
+
+# --- The append-only bronze table -------------------------------------------------
+#
+# Rows live in data/batch=<id>; the log (one row per committed batch: source,
+# files, first id, row count) is appended only after a batch's rows are
+# written. Readers take only logged batches, so a load that stops part-way
+# is invisible; a retry of the same files rewrites the same batch folder.
+
+LOG_SCHEMA = "seq long, batch string, source string, files array<bigint>, first_id long, rows long"
+
+
+def _log(spark, table: str):
+    from flowsight.storage import committed
+
+    path = f"{table}/_log"
+    return spark.read.parquet(path) if committed(spark, path) else None
+
+
+def read_bronze(spark, table: str) -> DataFrame:
+    """The committed rows of a bronze table."""
+    log = _log(spark, table)
+    if log is None:
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    batches = log.select("batch").distinct()
+    return spark.read.parquet(f"{table}/data").join(batches, "batch", "left_semi").select(
+        *BRONZE_SCHEMA.fieldNames())
+
+
+def loaded_files(spark, table: str, source: str) -> DataFrame | None:
+    log = _log(spark, table)
+    if log is None:
+        return None
+    return log.where(F.col("source") == source).select(F.explode("files").alias("file_id")).distinct()
+
+
+def append_source(spark, table: str, source: str, rows: DataFrame,
+                  quarantine: DataFrame | None = None) -> int:
+    """Append the rows of every file of ``source`` not loaded before; return rows added.
+
+    ``rows`` has file_id and the packet columns. Files already in the log
+    are skipped, so rerunning or resuming a load adds each file once.
+    """
+    import hashlib
+
+    done = loaded_files(spark, table, source)
+    pending = rows if done is None else rows.join(done, "file_id", "left_anti")
+    files = sorted(r["file_id"] for r in pending.select("file_id").distinct().collect())
+    if not files:
+        return 0
+    log = _log(spark, table)
+    first_id, seq = 0, 0
+    if log is not None:
+        top = log.agg(F.max(F.col("first_id") + F.col("rows")), F.max("seq")).first()
+        first_id, seq = int(top[0] or 0), int(top[1]) + 1
+    batch = hashlib.sha1(f"{source}|{first_id}|{files}".encode()).hexdigest()[:20]
+    bronze = conform_packets(pending.select(*PACKET_TABLE_COLUMNS), start=first_id)
+    (bronze.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/data"))
+    if quarantine is not None:
+        (quarantine.join(F.broadcast(spark.createDataFrame([(f,) for f in files], "file_id bigint")),
+                         "file_id", "left_semi")
+         .withColumn("batch", F.lit(batch)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/quarantine"))
+    written = spark.read.parquet(f"{table}/data").where(F.col("batch") == batch).count()
+    spark.createDataFrame([(seq, batch, source, files, first_id, written)], LOG_SCHEMA) \
+        .write.mode("append").parquet(f"{table}/_log")
+    return written

@@ -19,3 +19,19 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return folder_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the given inputs' sizes, file counts and modification times."""
+    import hashlib
+
+    parts = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
