@@ -184,7 +184,7 @@ def train_boosted(train: DataFrame, features: list[str], preset: BoostPreset, cl
             featuresCol="features", labelCol="_target", maxIter=preset.rounds,
             stepSize=preset.rate, maxDepth=preset.depth, subsamplingRate=preset.sample,
             featureSubsetStrategy=str(preset.sample), maxBins=64, seed=seed,
-            validationIndicatorCol=validation, validationTol=0.001, predictionCol="_p",
+            validationIndicatorCol=validation, validationTol=0.001, predictionCol="_gbt_prediction",
         )
         if weight:
             params["weightCol"] = weight
