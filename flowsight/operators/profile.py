@@ -178,37 +178,52 @@ def shape_flags(described: DataFrame, skew: float = 2.0, kurt: float = 5.0) -> D
 
 
 def feature_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair over rows where both are present, in one pass.
-
-    NULL when a pair has fewer than two joint rows or either column is
-    constant over them.
+    """Pearson r of every ordered pair over rows where both are present, in two passes.
+
+    The first pass takes each column's mean; the second sums, per pair and
+    over the rows where both are present, the counts, sums, squares and
+    cross products of the values shifted by those means. Shifting keeps the
+    sums small, so the pairwise moments stay accurate with plain sums, which
+    combine map-side. The per-pair sums (six numbers per pair) are turned
+    into r on the driver. r is NULL when a pair has fewer than two joint
+    rows or either column is constant over them.
     """
-    aggs = []
+    x = {c: F.col(c).cast("double") for c in cols}
+    means = df.agg(*[F.avg(x[c]).alias(c) for c in cols]).first()
+    shifted = {c: x[c] - F.lit(float(means[c]) if means[c] is not None else 0.0) for c in cols}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    aggs = []
     for i, j in pairs:
-        y, x = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
+        a, b = shifted[cols[i]], shifted[cols[j]]
+        both = x[cols[i]].isNotNull() & x[cols[j]].isNotNull()
         aggs += [
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
+            F.count_if(both).alias(f"n_{i}_{j}"),
+            F.sum(F.when(both, a)).alias(f"sa_{i}_{j}"),
+            F.sum(F.when(both, b)).alias(f"sb_{i}_{j}"),
+            F.sum(F.when(both, a * a)).alias(f"saa_{i}_{j}"),
+            F.sum(F.when(both, b * b)).alias(f"sbb_{i}_{j}"),
+            F.sum(F.when(both, a * b)).alias(f"sab_{i}_{j}"),
         ]
-    one = df.agg(*aggs)
+    row = df.agg(*aggs).first()
 
     def r(i, j):
-        return F.when(
-            (F.col(f"n_{i}_{j}") >= 2) & (F.col(f"sxx_{i}_{j}") > 0) & (F.col(f"syy_{i}_{j}") > 0),
-            F.col(f"sxy_{i}_{j}") / F.sqrt(F.col(f"sxx_{i}_{j}") * F.col(f"syy_{i}_{j}")),
-        )
+        n = float(row[f"n_{i}_{j}"])
+        if n < 2:
+            return None
+        sa, sb = row[f"sa_{i}_{j}"], row[f"sb_{i}_{j}"]
+        saa, sbb, sab = row[f"saa_{i}_{j}"], row[f"sbb_{i}_{j}"], row[f"sab_{i}_{j}"]
+        cxx, cyy, cxy = saa - sa * sa / n, sbb - sb * sb / n, sab - sa * sb / n
+        if cxx <= 1e-12 * saa or cyy <= 1e-12 * sbb or cxx <= 0 or cyy <= 0:
+            return None
+        return 1.0 if i == j else max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
 
-    structs = []
+    out = []
     for i, j in pairs:
-        structs.append(F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
-                                r(i, j).alias("r")))
+        value = r(i, j)
+        out.append((cols[i], cols[j], value))
         if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("feature_a"), F.lit(cols[i]).alias("feature_b"),
-                                    r(i, j).alias("r")))
-    return one.select(F.inline(F.array(*structs)))
+            out.append((cols[j], cols[i], value))
+    return df.sparkSession.createDataFrame(out, "feature_a string, feature_b string, r double")
 
 
 def _position(cols: list[str], name: str) -> Column:
