@@ -147,16 +147,17 @@ def train_forest(train: DataFrame, features: list[str], preset: ForestPreset,
                  classes: list[str], label: str = "label", weight: str | None = "weight",
                  seed: int = 42) -> FlowModel:
     """Fit a class-weighted random forest on the training rows."""
-    rf = RandomForestClassifier(
-        featuresCol="features", labelCol="_label_index", numTrees=preset.trees,
-        maxDepth=preset.depth, minInstancesPerNode=preset.leaf, maxBins=64, seed=seed,
-        weightCol=weight, probabilityCol="probability", rawPredictionCol="raw",
-        predictionCol="_pred_index",
-    ) if weight else RandomForestClassifier(
+    params = dict(
         featuresCol="features", labelCol="_label_index", numTrees=preset.trees,
         maxDepth=preset.depth, minInstancesPerNode=preset.leaf, maxBins=64, seed=seed,
         probabilityCol="probability", rawPredictionCol="raw", predictionCol="_pred_index",
+        # More tree nodes per pass over the data, and node ids cached between levels,
+        # so deep trees need fewer passes.
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
+    if weight:
+        params["weightCol"] = weight
+    rf = RandomForestClassifier(**params)
     pipe = Pipeline(stages=[_fill_missing(features), _assembler(features), rf])
     started = time.time()
     model = pipe.fit(_indexed(train, classes, label))
