@@ -22,7 +22,19 @@ from pyspark.sql import types as T
 from flowsight.functions.ranking import running_position
 from flowsight.functions.stats import chi2_sf, shapiro_wilk
 
-RANK_BUCKETS = 256
+RANK_BUCKETS = None
+# Quantile buckets per feature: at least MIN_BUCKETS, and enough that a bucket holds at most
+# VALUES_PER_BUCKET rows, so the in-bucket window stays small however large the table grows.
+MIN_BUCKETS = 256
+MAX_BUCKETS = 1 << 16
+VALUES_PER_BUCKET = 1 << 20
+
+
+def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
+    if buckets:
+        return buckets
+    rows = df.count()
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / VALUES_PER_BUCKET))))
 
 
 def _zero_normalised(c: str) -> Column:
@@ -40,9 +52,10 @@ def long_values(df: DataFrame, cols: list[str], keep: tuple[str, ...] = ()) -> D
 
 
 def _bucketed_long(df: DataFrame, cols: list[str], keep: tuple[str, ...],
-                   buckets: int) -> DataFrame:
+                   buckets: int | None) -> DataFrame:
     """(feature, value, bucket) rows; buckets are approximate quantile ranges per feature."""
     wide = df.select(*keep, *[_zero_normalised(c) for c in cols])
+    buckets = bucket_count(wide, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = wide.stat.approxQuantile(cols, probs, 1.0 / (4 * buckets))
     splits = []
@@ -64,7 +77,7 @@ def _bucketed_long(df: DataFrame, cols: list[str], keep: tuple[str, ...],
 
 
 def value_counts(df: DataFrame, cols: list[str], by: str | None = None,
-                 buckets: int = RANK_BUCKETS) -> DataFrame:
+                 buckets: int | None = RANK_BUCKETS) -> DataFrame:
     """Rows per (feature, bucket, value[, by]) over the non-NULL values."""
     keep = (by,) if by else ()
     long = _bucketed_long(df, cols, keep, buckets)
@@ -136,7 +149,7 @@ def _per_feature(df: DataFrame, cols: list[str], stats: dict) -> DataFrame:
     return one.select(F.inline(rows))
 
 
-def describe_features(df: DataFrame, cols: list[str], buckets: int = RANK_BUCKETS) -> DataFrame:
+def describe_features(df: DataFrame, cols: list[str], buckets: int | None = RANK_BUCKETS) -> DataFrame:
     """Count, mean, sample std, min, quartiles, max, corrected skewness and kurtosis, zeros, NULLs."""
     basics = _per_feature(df, cols, {
         "count": lambda c: F.count(c),
@@ -245,7 +258,7 @@ def _chi2_tail(h, dof):
 
 
 def kruskal_wallis(df: DataFrame, cols: list[str], label: str = "label",
-                   buckets: int = RANK_BUCKETS, alpha: float = 0.01) -> DataFrame:
+                   buckets: int | None = RANK_BUCKETS, alpha: float = 0.01) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H per feature across labels, with p-value and eta-squared.
 
     eta-squared divides by the table's full row count, NULL rows included.
@@ -333,7 +346,7 @@ def _iqr_table(df: DataFrame, quart: list, n_by_feature: dict, cols: list[str],
 
 
 def iqr_outliers(df: DataFrame, cols: list[str], k: float = 1.5, high_pct: float = 10.0,
-                 buckets: int = RANK_BUCKETS) -> DataFrame:
+                 buckets: int | None = RANK_BUCKETS) -> DataFrame:
     """Values outside the 1.5 x IQR fences per feature, for features with > 2 distinct values.
 
     Quartiles are exact (linear interpolation); the fences, a few numbers per
