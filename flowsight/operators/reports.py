@@ -14,15 +14,24 @@ from flowsight.operators.labels import RULES, label_flows, rules_table
 from flowsight.schemas import LABELS_BY_SEVERITY
 
 
-def labeled_sessions(sessions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Inner join of sessions to their labels on session_id = flow_id."""
-    s = sessions.select("session_id", "protocol", "src_ip", "dst_ip", "dst_port",
-                        "packet_count", "duration")
-    lab = labels.select(F.col("flow_id"), "label", "rule_id")
-    return s.join(lab, s["session_id"] == lab["flow_id"], "inner").select(
-        "session_id", "protocol", "src_ip", "dst_ip", "dst_port", "packet_count",
-        "duration", "label", "rule_id",
-    )
+def labeled_sessions(sessions: DataFrame, rules=RULES) -> DataFrame:
+    """Sessions joined to their labels on session_id = flow_id.
+
+    Both sides come from the same sessions, so the join is computed without
+    building the sessions twice: rows sharing a session_id (a NULL protocol
+    and protocol 0 print alike) are few, and a window over session_id pairs
+    every session with every label of its key, exactly as the join would.
+    """
+    from flowsight.operators.labels import with_labels
+
+    s = with_labels(sessions, rules).select("session_id", "protocol", "src_ip", "dst_ip", "dst_port",
+                                            "packet_count", "duration", "label", "rule_id")
+    same_key = Window.partitionBy("session_id")
+    paired = s.withColumn("_labels", F.collect_list(F.struct("label", "rule_id")).over(same_key))
+    return paired.select("session_id", "protocol", "src_ip", "dst_ip", "dst_port", "packet_count", "duration",
+                         F.explode("_labels").alias("_l")).select(
+        "session_id", "protocol", "src_ip", "dst_ip", "dst_port", "packet_count", "duration",
+        F.col("_l.label").alias("label"), F.col("_l.rule_id").alias("rule_id"))
 
 
 def severity_rank(label_col="label"):

@@ -19,7 +19,7 @@ def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _sessions(spark, data_dir)
-    return reports.labeled_sessions(s, labels.label_flows(s))
+    return reports.labeled_sessions(s)
 
 
 def normalize_packets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def build_gold(spark: SparkSession, silver: DataFrame, warehouse: str) -> DataFr
         return feats.join(labs, "flow_id", "inner").withColumn("created_at", F.current_timestamp())
 
     stored = _layer(spark, f"{warehouse}/gold_flows", gold)
-    labeled = reports.labeled_sessions(silver, labels.label_flows(silver))
+    labeled = reports.labeled_sessions(silver)
     _layer(spark, f"{warehouse}/label_summary", lambda: reports.label_summary(labeled))
     _layer(spark, f"{warehouse}/label_contrast", lambda: reports.label_contrast(labeled))
     return stored

@@ -19,6 +19,7 @@ def frame(i, t, length, src, sport, dst, dport, proto, ttl, flags=None, mss=None
             "1" if sack else None, sport if proto == 17 else None, dport if proto == 17 else None)
 
 
+# Frames made up for the test, with their sessions worked out by hand.
 HAND_FRAMES = [
     frame(1, 100.00, 60, "10.0.0.2", 40000, "9.9.9.9", 443, 6, 64, "0x0002", 1460, True),
     frame(2, 100.25, 60, "9.9.9.9", 443, "10.0.0.2", 40000, 6, 52, "0x0012", 1400),

@@ -37,6 +37,7 @@ SYN_OPTS = b"\x02\x04\x05\xb4" + b"\x04\x02" + b"\x01" + b"\x03\x03\x07" + b"\x0
 
 
 def handshake():
+    # Frames made up for the test: a TCP handshake start, a data segment, a DNS datagram and an ARP frame.
     syn = ether(ip_header("10.0.0.2", "9.9.9.9", 6, 20 + len(SYN_OPTS)) +
                 tcp_segment(40000, 443, 1000, 0, 0x002, 64240, SYN_OPTS))
     synack = ether(ip_header("9.9.9.9", "10.0.0.2", 6, 20 + len(SYN_OPTS), ttl=52) +
