@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from flowsight.schemas import FEATURE_PRESETS, GOLD_FEATURES, PROFILE_FEATURES
 
 
+GOLD_FEATURES_WITH_KEY = ["flow_id", *GOLD_FEATURES]
+
+
 def flow_features_gold(sessions: DataFrame) -> DataFrame:
-    """The eighteen gold features of every session; division by zero gives NULL."""
+    """The eighteen gold features of every session; division by zero gives NULL.
+
+    A ``_carry`` column, when present, is passed through.
+    """
     n = F.col("packet_count")
     d = F.col("duration")
     rate = F.try_divide(n.cast("double"), d)
@@ -33,9 +39,28 @@ def flow_features_gold(sessions: DataFrame) -> DataFrame:
         F.col("mss").isNotNull().alias("mss_present"),
         F.col("sack_permitted").alias("sack_present"),
         (rate > 100).alias("is_burst"),
+        *(["_carry"] if "_carry" in sessions.columns else []),
     )
 
 
+def labelled_gold(sessions: DataFrame) -> DataFrame:
+    """Gold features of every session with the label of every session sharing its key.
+
+    Equal to joining the features to the rule labels on flow_id, without
+    building the sessions twice: keys shared by several sessions are rare
+    and small, so a window over the key pairs them.
+    """
+    from pyspark.sql import Window
+
+    from flowsight.operators.labels import label_expr
+
+    with_label = sessions.withColumn("_label", label_expr())
+    paired = with_label.withColumn(
+        "_labels", F.collect_list("_label").over(Window.partitionBy("session_id")))
+    feats = flow_features_gold(paired.withColumn("_carry", F.col("_labels")))
+    return feats.select(*GOLD_FEATURES_WITH_KEY, F.explode("_carry").alias("label"))
+
+
 def reduce_gold(gold: DataFrame) -> DataFrame:
     """The twelve-feature export of a labelled gold table, booleans as 0.0/1.0.
 

@@ -7,7 +7,6 @@ returns the job's result as a DataFrame, ready to show, write or compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsight.operators import features, labels, reports, sessions
 from flowsight.sources import bronze, tables
@@ -129,9 +128,7 @@ def label_summary_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduced_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled gold flows built from packets, as the twelve-feature export."""
-    s = _sessions(spark, data_dir)
-    gold = features.flow_features_gold(s).join(labels.label_flows(s), "flow_id", "inner")
-    return features.reduce_gold(gold)
+    return features.reduce_gold(features.labelled_gold(_sessions(spark, data_dir)))
 
 
 def conform_packets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.operators import features, labels, reports, sessions
+from flowsight.operators import features, reports, sessions
 from flowsight.runtime import shared_dir
 from flowsight.sources import bronze, captures, csv_export, tables
 from flowsight.storage import committed, fingerprint
@@ -45,9 +45,7 @@ def build_silver(spark: SparkSession, bronze_rows: DataFrame, warehouse: str) ->
 def build_gold(spark: SparkSession, silver: DataFrame, warehouse: str) -> DataFrame:
     """Stored labelled flows plus the label summary and contrast next to them."""
     def gold():
-        feats = features.flow_features_gold(silver)
-        labs = labels.label_flows(silver).select("flow_id", "label")
-        return feats.join(labs, "flow_id", "inner").withColumn("created_at", F.current_timestamp())
+        return features.labelled_gold(silver).withColumn("created_at", F.current_timestamp())
 
     stored = _layer(spark, f"{warehouse}/gold_flows", gold)
     labeled = reports.labeled_sessions(silver)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsight.operators import evaluate, ml, scoring
-from flowsight.operators.features import select_features
 from flowsight.runtime import shared_dir
 from flowsight.schemas import BEHAVIOURAL_FEATURES, FEATURE_PRESETS, LEAKING_FEATURES
 from flowsight.sources import tables

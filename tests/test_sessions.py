@@ -162,3 +162,19 @@ def test_label_summary_counts_match_rule_table(spark, sf01):
     assert {k: v for k, v in by_label.items() if v} == summary
     assert math.isclose(sum(r["share_pct"] for r in flows.label_summary(spark, sf01).collect()), 100, abs_tol=0.05)
     assert duck(sf01).execute("select count(*) from packets").fetchone()[0] > 0
+
+
+def test_sessionize_reads_only_needed_columns_and_pushes_filters(spark, sf01):
+    plan = sessions.sessionize(spark.read.parquet(f"{sf01}/packets.parquet"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ip_src), IsNotNull(ip_dst)]" in plan
+    for unused in ("tcp_seq", "tcp_ack", "tcp_len"):
+        assert unused not in plan.split("ReadSchema:")[1]
+
+
+def test_label_reports_scan_packets_once(spark, sf01):
+    from flowsight.plans import flows
+
+    df = flows.label_summary(spark, sf01)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("packets.parquet") == 1
