@@ -7,7 +7,7 @@ frames or sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsight.operators.labels import RULES, label_flows, rules_table
@@ -125,9 +125,21 @@ def port_label_mix(sessions_labeled: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(epoch_seconds: Column) -> Column:
+    """The UTC hour an epoch time falls in, as a time-zone-free timestamp.
+
+    Built from the day number and hour of day, so it does not depend on the
+    session's time zone.
+    """
+    hours = F.floor(epoch_seconds / 3600).cast("bigint")
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.pmod(hours, F.lit(24)).cast("int"), F.lit(0), F.lit(0))
+
+
 def traffic_by_hour(sessions_labeled: DataFrame) -> DataFrame:
-    """Sessions and frames per (start hour, label)."""
-    hour = F.timestamp_seconds((F.floor(F.col("start_time") / 3600) * 3600).cast("bigint"))
+    """Sessions and frames per (UTC start hour, label)."""
+    hour = utc_hour(F.col("start_time"))
     return sessions_labeled.groupBy(hour.alias("hour_start"), "label").agg(
         F.count(F.lit(1)).alias("flows"),
         F.sum("packet_count").alias("packets"),
