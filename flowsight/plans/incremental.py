@@ -48,7 +48,7 @@ def merge_packets(spark: SparkSession, table: str, packets: DataFrame) -> DataFr
         delta = session_state(new)
         merged = delta if state is None else merge_states(state, delta)
         version = uuid.uuid4().hex
-        merged.write.mode("overwrite").parquet(f"{table}/state/version={version}")
+        merged.write.mode("errorifexists").parquet(f"{table}/state/version={version}")
         log = _log(spark, table)
         seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
         entry = spark.createDataFrame([(seq, version, files)], "seq long, version string, files array<bigint>")

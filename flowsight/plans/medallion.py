@@ -8,13 +8,15 @@ first unfinished layer and ends with the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.operators import features, reports, sessions
 from flowsight.runtime import shared_dir
 from flowsight.sources import bronze, captures, csv_export, tables
-from flowsight.storage import committed, fingerprint
+from flowsight.storage import committed_attempts, fingerprint
 
 
 def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -23,10 +25,18 @@ def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 def _layer(spark: SparkSession, path: str, build) -> DataFrame:
-    """Build and write a layer unless a committed copy exists; return the stored layer."""
-    if not committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The stored layer at ``path``: a committed attempt if one exists, else a new one.
+
+    Each attempt writes its own ``attempt=<id>`` folder and counts once Spark
+    committed it, so a stopped attempt is simply ignored and nothing an
+    earlier run wrote is ever removed.
+    """
+    done = committed_attempts(spark, path)
+    if not done:
+        target = f"{path}/attempt={uuid.uuid4().hex}"
+        build().write.mode("errorifexists").parquet(target)
+        done = [target]
+    return spark.read.parquet(done[0])
 
 
 def build_bronze(spark: SparkSession, packets: DataFrame, warehouse: str) -> DataFrame:
@@ -78,7 +88,7 @@ def packets_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole layered run; answers how much traffic falls in each threat class."""
     wh = warehouse_for(spark, data_dir, "packets_to_gold")
     run_layers(spark, tables.packets(spark, data_dir), wh)
-    return spark.read.parquet(f"{wh}/label_summary").orderBy("severity_rank", "label")
+    return _layer(spark, f"{wh}/label_summary", lambda: None).orderBy("severity_rank", "label")
 
 
 def load_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

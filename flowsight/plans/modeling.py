@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from flowsight.operators import evaluate, ml, scoring
 from flowsight.runtime import shared_dir
+from flowsight.storage import committed_attempts
 from flowsight.schemas import BEHAVIOURAL_FEATURES, FEATURE_PRESETS, LEAKING_FEATURES
 from flowsight.sources import tables
 
@@ -37,11 +39,17 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/flowsight/models/{digest}/{name}"
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder + "/metadata/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _saved(spark: SparkSession, folder: str) -> str | None:
+    """The newest completely saved bundle attempt under ``folder``, if any."""
+    done = committed_attempts(spark, folder, marker="metadata/_SUCCESS")
+    return done[-1] if done else None
+
+
+def _save_attempt(bundle: scoring.ModelBundle, folder: str) -> str:
+    """Save into a new attempt folder, so no earlier save is ever replaced."""
+    target = f"{folder}/attempt={uuid.uuid4().hex}"
+    scoring.save_bundle(bundle, target)
+    return target
 
 
 def split_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +112,13 @@ def fit_boosted(split: DataFrame, preset: str = "behavioural") -> ml.FlowModel:
 def _bundle(spark: SparkSession, data_dir: str, kind: str, preset: str) -> scoring.ModelBundle:
     """The stored model of ``kind``/``preset`` for this input, fitted once and reused."""
     folder = _store(spark, data_dir, f"{kind}_{preset}")
-    if _exists(spark, folder):
-        return scoring.load_bundle(spark, folder)
+    saved = _saved(spark, folder)
+    if saved:
+        return scoring.load_bundle(spark, saved)
     split = split_flows(spark, data_dir)
     model = fit_forest(split, preset) if kind == "forest" else fit_boosted(split, preset)
     bundle = scoring.ModelBundle(model, preset, trained_at=datetime.datetime.now(datetime.UTC).isoformat())
-    scoring.save_bundle(bundle, folder)
+    _save_attempt(bundle, folder)
     return bundle
 
 
@@ -179,14 +188,13 @@ def model_comparison_run(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_col = F.when(F.col("model") == "forest", F.lit(fit["forest"])).otherwise(F.lit(fit["boosted"]))
     out = facts["metrics"].select("model", "train_accuracy", "test_accuracy", "test_macro_f1", "gap",
                                   fit_col.cast("double").alias("fit_seconds"))
-    folder = _store(spark, data_dir, "comparison")
+    folder = f"{_store(spark, data_dir, 'comparison')}/run={uuid.uuid4().hex}"
     report = evaluate.classification_report(preds.where(F.col("split") == "test"), ("model",))
-    evaluate.weak_classes(report).write.mode("overwrite").json(f"{folder}/weak_classes")
+    evaluate.weak_classes(report).write.json(f"{folder}/weak_classes")
     for name in ("forest", "boosted"):
-        _importance_table(spark, facts[name].model).write.mode("overwrite").json(
-            f"{folder}/importance_{name}")
+        _importance_table(spark, facts[name].model).write.json(f"{folder}/importance_{name}")
     write_experiment_record(spark, out, facts, f"{folder}/experiment_record")
-    return out
+    return out.withMetadata("model", {"run_folder": folder})
 
 
 RECORD_SCHEMA = T.StructType([
@@ -217,14 +225,14 @@ def write_experiment_record(spark: SparkSession, metrics: DataFrame, facts: dict
         models.append((name, r["train_accuracy"], r["test_accuracy"], r["test_macro_f1"], r["gap"],
                        r["fit_seconds"], [(f, v) for f, v in imps]))
     record = spark.createDataFrame([(BEHAVIOURAL_FEATURES, LEAKING_FEATURES, models)], RECORD_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(path)
+    record.coalesce(1).write.json(path)
 
 
 def experiment_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison run's nested record, as written to JSON and read back."""
-    model_comparison_run(spark, data_dir)
-    path = f"{_store(spark, data_dir, 'comparison')}/experiment_record"
-    return spark.read.schema(RECORD_SCHEMA).json(path)
+    run = model_comparison_run(spark, data_dir)
+    folder = run.schema["model"].metadata["run_folder"]
+    return spark.read.schema(RECORD_SCHEMA).json(f"{folder}/experiment_record")
 
 
 DEPLOY_CONFIGS = ("aggressive", "balanced")
@@ -252,15 +260,16 @@ def deploy_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
                          "malicious_recall", (F.col("model") == chosen).alias("chosen")))
         rows = table.collect()
         folder = _store(spark, data_dir, "deployed")
+        reports_dir = f"{_store(spark, data_dir, 'deployment_reports')}/run={uuid.uuid4().hex}"
         chosen_test = test.where(F.col("model") == chosen)
-        evaluate.threshold_counts(chosen_test).write.mode("overwrite").json(f"{folder}_thresholds")
-        evaluate.target_confidence(chosen_test.where(F.col("label") == "malicious")).write.mode(
-            "overwrite").json(f"{folder}_confidence")
+        evaluate.threshold_counts(chosen_test).write.json(f"{reports_dir}/thresholds")
+        evaluate.target_confidence(chosen_test.where(F.col("label") == "malicious")).write.json(
+            f"{reports_dir}/confidence")
         metrics = {r["config"]: {"test_accuracy": r["test_accuracy"], "malicious_f1": r["malicious_f1"],
                                  "malicious_recall": r["malicious_recall"]} for r in rows}
         b = bundles[chosen]
         deployed = scoring.ModelBundle(b.model, chosen, metrics=metrics[chosen], trained_at=b.trained_at)
-        scoring.save_bundle(deployed, folder)
+        _save_attempt(deployed, folder)
     finally:
         preds.unpersist()
     return spark.createDataFrame(rows, table.schema)
@@ -268,9 +277,9 @@ def deploy_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployed_bundle(spark: SparkSession, data_dir: str) -> scoring.ModelBundle:
     folder = _store(spark, data_dir, "deployed")
-    if not _exists(spark, folder):
+    if not _saved(spark, folder):
         deploy_model_training(spark, data_dir)
-    return scoring.load_bundle(spark, folder)
+    return scoring.load_bundle(spark, _saved(spark, folder))
 
 
 def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,18 +156,18 @@ def profile_flows(flows: DataFrame, out_dir: str) -> DataFrame:
             "outliers": iqr, "correlations": corr, "explained_variance": variance,
         }
         for name, df in tables_out.items():
-            df.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}")
+            df.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out_dir}/{name}")
         spark = flows.sparkSession
         stored = {name: spark.read.csv(f"{out_dir}/{name}", header=True, schema=df.schema)
                   for name, df in tables_out.items()}
         components = profile.components_for_variance(stored["explained_variance"], len(COLS))
-        components.write.mode("overwrite").json(f"{out_dir}/components_for_variance")
+        components.write.mode("errorifexists").json(f"{out_dir}/components_for_variance")
         pairs = profile.correlated_pairs(stored["correlations"], COLS)
         verdicts = profile.dataset_verdicts(flows, stored["outliers"], pairs, stored["separability"],
                                             stored["normality"], len(COLS))
-        verdicts.write.mode("overwrite").json(f"{out_dir}/verdicts")
+        verdicts.write.mode("errorifexists").json(f"{out_dir}/verdicts")
         ranking = profile.recommend_models(spark.read.schema(verdicts.schema).json(f"{out_dir}/verdicts"))
-        ranking.write.mode("overwrite").json(f"{out_dir}/recommendations")
+        ranking.write.mode("errorifexists").json(f"{out_dir}/recommendations")
         return spark.read.schema(ranking.schema).json(f"{out_dir}/recommendations")
     finally:
         flows.unpersist()

@@ -66,7 +66,8 @@ def read_bronze(spark, table: str) -> DataFrame:
     log = _log(spark, table)
     if log is None:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    batches = log.select("batch").distinct()
+    # One logged batch per sequence number (a replayed stream batch may be logged twice).
+    batches = log.groupBy("seq").agg(F.max("batch").alias("batch")).select("batch")
     return spark.read.parquet(f"{table}/data").join(batches, "batch", "left_semi").select(
         *BRONZE_SCHEMA.fieldNames())
 
@@ -86,6 +87,7 @@ def append_source(spark, table: str, source: str, rows: DataFrame,
     are skipped, so rerunning or resuming a load adds each file once.
     """
     import hashlib
+    import uuid
 
     done = loaded_files(spark, table, source)
     pending = rows if done is None else rows.join(done, "file_id", "left_anti")
@@ -97,15 +99,15 @@ def append_source(spark, table: str, source: str, rows: DataFrame,
     if log is not None:
         top = log.agg(F.max(F.col("first_id") + F.col("rows")), F.max("seq")).first()
         first_id, seq = int(top[0] or 0), int(top[1]) + 1
-    batch = hashlib.sha1(f"{source}|{first_id}|{files}".encode()).hexdigest()[:20]
+    # Every attempt writes its own batch folder; only the logged one is ever read.
+    batch = hashlib.sha1(f"{source}|{first_id}|{files}".encode()).hexdigest()[:20] + "-" + uuid.uuid4().hex[:12]
     bronze = conform_packets(pending.select(*PACKET_TABLE_COLUMNS), start=first_id)
-    (bronze.withColumn("batch", F.lit(batch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/data"))
+    bronze.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(f"{table}/data")
     if quarantine is not None:
         (quarantine.join(F.broadcast(spark.createDataFrame([(f,) for f in files], "file_id bigint")),
                          "file_id", "left_semi")
-         .withColumn("batch", F.lit(batch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table}/quarantine"))
+         .withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch")
+         .parquet(f"{table}/quarantine"))
     written = spark.read.parquet(f"{table}/data").where(F.col("batch") == batch).count()
     spark.createDataFrame([(seq, batch, source, files, first_id, written)], LOG_SCHEMA) \
         .write.mode("append").parquet(f"{table}/_log")

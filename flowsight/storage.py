@@ -21,6 +21,20 @@ def committed(spark: SparkSession, path: str) -> bool:
     return folder_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def committed_attempts(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Committed ``attempt=<id>`` folders under ``path`` (those holding ``marker``), oldest first."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith("attempt="):
+            if fs.exists(child.suffix("/" + marker)):
+                found.append((status.getModificationTime(), child.toString()))
+    return [name for _, name in sorted(found)]
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the given inputs' sizes, file counts and modification times."""
     import hashlib
