@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.storage import lower_ascii
+from flowsight.llm.storage import join_groups, lower_ascii, stored
 
 
 def exact_copies(docs: DataFrame, salts: int = 16, digest_digits: int = 64) -> DataFrame:
@@ -41,6 +41,7 @@ def exact_copies(docs: DataFrame, salts: int = 16, digest_digits: int = 64) -> D
                      F.when(F.col("texts") == 1, F.col("group_size"))
                      .otherwise(F.raise_error(F.lit("two texts share both hashes")).cast("bigint"))
                      .alias("group_size")))
-    return (rows.select("doc_id", "sha", "digest", check).join(named, ["digest", "check"])
+    return (join_groups(rows.select("doc_id", "sha", "digest", check), stored(named, "text-groups"),
+                        ["digest", "check"], "group_size")
             .select("doc_id", "keep_id", "group_size",
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha").alias("text_sha256")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flowsight.llm import words as W
 from flowsight.llm.components import connected_components
 from flowsight.llm.key_filter import KeyFilter
-from flowsight.llm.storage import shared, stored
+from flowsight.llm.storage import join_groups, shared, stored
 
 #: Largest size up to which subsets are considered, and the cost of an inverted-list entry in subset entries.
 SMALLEST_LISTS, LIST_COST = 40, 3
@@ -256,9 +256,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     else:
         rows = rows.join(connected_components(links), "node", "left").withColumn("class", F.coalesce("component", "node"))
     rows = stored(rows.select("doc_id", "n_shingles", "class"), "document-classes")
-    first = rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    first = stored(rows.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("documents")), "component-ids")
     alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rows.where("n_shingles > 0").join(first, "class").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    return join_groups(rows.where("n_shingles > 0"), first, ["class"], "documents").select("doc_id", "n_shingles", "component_id").unionByName(alone)
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:

@@ -45,3 +45,22 @@ def arrow_column(function, returns: str, text: str = "text") -> Column:
         return function(column)
 
     return F.arrow_udf(compute, returns)(F.col(text))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, share: float = 1e-4) -> DataFrame:
+    """Left join of ``rows`` to the one row that ``groups`` has for their ``keys``, however large a group is.
+
+    Groups with at least ``share`` of all rows, of which there are ``1 / share`` at most, are joined by broadcast;
+    only the rows of smaller groups are dealt out by key. ``groups`` should be a stored table.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    others = [c for c in groups.columns if c not in keys]
+    large = groups.where(F.col(size) >= max(2, share * total)).select(*keys, F.struct(*others).alias("_large"))
+    small = groups.where(F.col(size) < max(2, share * total)).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.lit(-1).alias("_of"), F.struct(*others).alias("_small"))
+    # Rows that are served by now get a key that no group has, one for each task.
+    rows = rows.join(F.broadcast(large), keys, "left").withColumn(
+        "_task", F.when(F.col("_large").isNull(), -1).otherwise(F.spark_partition_id()))
+    same = [F.col("_task") == F.col("_of"), *[F.col(k) == F.col(f"_{k}") for k in keys]]
+    found = F.coalesce("_large", "_small")
+    return rows.join(small, same, "left").select(*rows.columns, *[found[c].alias(c) for c in others]).drop("_large", "_task")
