@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flowsight.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-_LEVEL_BITS = 15
-_LEVELS = 4
+_LEVEL_BITS = 10
+_LEVELS = 6
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, epochs: float) -> DataFrame:
