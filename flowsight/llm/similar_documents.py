@@ -24,6 +24,10 @@ from flowsight.llm.storage import join_groups, shared, stored
 SMALLEST_LISTS, LIST_COST = 40, 3
 #: Shingles, most frequent first, that are put last in the order of rarity. Others count as equally rare.
 FREQUENT = 1_000_000
+#: Shingles among which frequent ones are first looked for.
+STRETCH = 3_000_000
+#: Bits of a set's sketch: for each, whether the set holds an odd number of shingles that fall on it.
+SKETCH_BITS = 1024
 #: Rounds in which lists are compared with one leader each before all open pairs are.
 LEADER_ROUNDS = 3
 
@@ -74,17 +78,26 @@ def _signed(values) -> pa.Array:
 
 
 def _describe(size: int):
-    """Rows of documents (id, set size, checksums) and of shingles that several texts of a slice share."""
+    """Rows of documents (id, set size, checksums) and of shingles that several texts of a stretch share."""
+    names = ["doc_id", "n_shingles", "low", "high", "docs"]
+
+    def often(sets):
+        runs, docs = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
+        runs, docs = runs[docs >= 3], docs[docs >= 3]
+        none = pa.nulls(len(runs), pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, _signed(runs), none, pa.array(docs)], names)
+
     def run(batches):
+        held = []
         for ids, sets, sums in _sets(batches, size):
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()), _signed(sums[:, 0]), _signed(sums[:, 1]),
-                 pa.nulls(len(sets), pa.int64())], ["doc_id", "n_shingles", "low", "high", "docs"])
-            runs, docs = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            often = docs >= 3
-            none = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, _signed(runs[often]), none, pa.array(docs[often])],
-                                             ["doc_id", "n_shingles", "low", "high", "docs"])
+                 pa.nulls(len(sets), pa.int64())], names)
+            held += sets
+            if sum(map(len, held)) > STRETCH:
+                yield often(held)
+                held = []
+        yield often(held)
     return run
 
 
@@ -114,16 +127,21 @@ class Signer:
         return np.concatenate(found), len(at)
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    odd = np.bincount((grams >> np.uint64(20) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sign(size: int, signer, known=None):
     """Rows (key, checksums, set size, frequent shingles) of every distinct set of a task.
 
-    With a filter of ``known`` keys only those that pass are given, and a row with the set itself for each set that has any.
+    With a filter of ``known`` keys only those that pass are given, and a row with the sketch of each set.
     """
     def run(batches):
         seen = set()
-        names = ["key", "low", "high", "n", "common", "grams"]
+        names = ["key", "low", "high", "n", "common", "sketch"]
         for _, sets, sums in _sets(batches, size):
-            keys, rows, grams = [], [], []
+            keys, rows, sketches = [], [], []
             for s, (low, high) in zip(sets, sums.tolist()):
                 if not len(s) or (low, high) in seen:
                     continue
@@ -132,7 +150,7 @@ def _sign(size: int, signer, known=None):
                 if known is not None:
                     own = own[known().passes(own)]
                     if len(own):
-                        grams.append((low, high, s))
+                        sketches.append((low, high, _sketch(s)))
                 keys.append(own)
                 rows.append((low, high, len(s), common, len(own)))
             if not keys:
@@ -142,16 +160,32 @@ def _sign(size: int, signer, known=None):
             columns = [np.concatenate(keys), *table.T]
             yield pa.RecordBatch.from_arrays([*[_signed(c.copy()) for c in columns],
                                               pa.nulls(len(table), pa.list_(pa.int64()))], names)
-            if grams:
-                firsts = np.cumsum([0, *[len(s) for *_, s in grams]]).astype(np.int32)
-                none = pa.nulls(len(grams), pa.int64())
+            if sketches:
+                none = pa.nulls(len(sketches), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [none, _signed([g[0] for g in grams]), _signed([g[1] for g in grams]), none, none,
-                     pa.ListArray.from_arrays(pa.array(firsts), _signed(np.concatenate([s for *_, s in grams])))], names)
+                    [none, _signed([x[0] for x in sketches]), _signed([x[1] for x in sketches]), none, none,
+                     _lists([x[2] for x in sketches])], names)
     return run
 
 
-_SIGNED = "key bigint, low bigint, high bigint, n bigint, common bigint, grams array<bigint>"
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    firsts = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(firsts), pa.array(np.concatenate(arrays).view(np.int64)))
+
+
+def _whole_sets(size: int, wanted):
+    """Rows (checksums, set) of the documents whose ids pass a filter."""
+    def run(batches):
+        for batch in batches:
+            ids = np.asarray(batch.column("doc_id").fill_null(0)).view(np.uint64)
+            chosen = batch.filter(pa.array(wanted().passes(W.mix(ids))))
+            for _, sets, sums in _sets([chosen], size):
+                yield pa.RecordBatch.from_arrays([_signed(sums[:, 0]), _signed(sums[:, 1]), _lists(sets)],
+                                                 ["low", "high", "grams"])
+    return run
+
+
+_SIGNED = "key bigint, low bigint, high bigint, n bigint, common bigint, sketch array<bigint>"
 
 
 def _node_column(documents: DataFrame) -> Column:
@@ -171,23 +205,53 @@ def _frequent(rows: DataFrame) -> np.ndarray:
     return top["low"].to_numpy(np.int64).view(np.uint64)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("both", both)
-            .where(100 * F.col("both") >= percent * (F.size("left") + F.size("right") - F.col("both")))
-            .select("a", "b"))
+class Verifier:
+    """Tells which candidate pairs are similar; only sets that may be are gathered from the documents."""
+
+    def __init__(self, texts: DataFrame, words: int, percent: int, documents: DataFrame, node: Column, sketches: DataFrame):
+        self.texts, self.words, self.percent, self.node, self.sketches = texts, words, percent, node, sketches
+        self.holders = stored(documents.groupBy(node.alias("node")).agg(F.min("doc_id").alias("doc_id")), "set-holders")
+
+    def _overlap(self, n: Column, m: Column) -> Column:
+        return F.ceil(self.percent * (n + m) / (100 + self.percent))
+
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """Pairs whose sketches differ in no more bits than similar sets differ in shingles."""
+        left = self.sketches.select(F.col("node").alias("a"), F.col("sketch").alias("left"))
+        right = self.sketches.select(F.col("node").alias("b"), F.col("sketch").alias("right"))
+        bits = F.aggregate(F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+        most = F.col("n") + F.col("m") - 2 * self._overlap(F.col("n"), F.col("m"))
+        return pairs.join(left, "a").join(right, "b").where(bits <= most).select("a", "b")
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (``a`` and ``b`` of sizes ``n`` and ``m``) whose whole sets are similar enough."""
+        pairs = stored(self._possible(pairs), "possible-pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        ids = nodes.join(self.holders, "node").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"))
+        keys = ids.mapInArrow(_mixed_ids, "key bigint")
+        sets = stored(self.texts.mapInArrow(_whole_sets(self.words, shared(ids, KeyFilter(keys))),
+                                            "low bigint, high bigint, grams array<bigint>")
+                      .select(self.node.alias("node"), "grams").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
+        left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
+        right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
+        both = F.size(F.array_intersect("left", "right"))
+        return stored(pairs.join(left, "a").join(right, "b")
+                      .where(both >= self._overlap(F.size("left"), F.size("right"))).select("a", "b"), "links")
+
+
+def _mixed_ids(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([_signed(W.mix(np.asarray(batch.column(0)).view(np.uint64)))], ["key"])
 
 
-def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(lists: DataFrame, verifier: Verifier) -> DataFrame:
     """Enough links to join every two similar sets through some chain; ``lists`` has a row for each set and key.
 
     A list is first compared with a leader, the set with the most frequent shingles, as near copies of one text
-    mostly are similar to the most typical of them. Lists whose sets are joined by now are done. Later rounds take
-    other leaders; when few pairs are open, or after the last round, all open pairs are compared.
+    mostly are similar to the most typical of them. Lists whose sets are joined by now are done, and so are lists of
+    two. Later rounds take other leaders; when few pairs are open, or after the last round, all open pairs are compared.
     """
+    percent = verifier.percent
     fits = 100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n")
     lists = lists.withColumn("component", F.col("node"))
     links = None
@@ -195,13 +259,13 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         per_component = lists.groupBy("key", "component").agg(F.count("*").alias("sets"))
         open_keys = per_component.groupBy("key").agg(
             F.sum("sets").cast("double").alias("all"), F.sum(F.col("sets").cast("double") ** 2).alias("joined"),
-            F.count("*").alias("components")).where("components > 1")
+            F.count("*").alias("components")).where((F.col("components") > 1) & (F.col("all") > (2 if turn else 1)))
         open_keys = stored(open_keys.select("key", ((F.col("all") ** 2 - F.col("joined")) / 2).alias("pairs")), "open-keys")
         rows, pairs = open_keys.agg(F.count("*"), F.sum("pairs")).first()
         if not rows:
             break
         lists = stored(lists.join(open_keys.select("key"), "key"), "open-lists")
-        last = turn == LEADER_ROUNDS or turn and pairs <= 4 * lists.count()
+        last = turn == LEADER_ROUNDS or pairs <= 4 * lists.count()
         if last:
             other = lists.select("key", F.struct("node", "n", "component").alias("leader"))
         else:
@@ -211,8 +275,11 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         met = lists.join(other, "key").where((F.col("component") != F.col("leader.component")) & fits)
         if last:
             met = met.where(F.col("node") < F.col("leader.node"))
-        met = met.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        found = stored(_verify(met, sets, percent), "links")
+        small, large = F.col("node") < F.col("leader.node"), F.col("leader.node")
+        met = met.select(F.least("node", large).alias("a"), F.greatest("node", large).alias("b"),
+                         F.when(small, F.col("n")).otherwise(F.col("leader.n")).alias("n"),
+                         F.when(small, F.col("leader.n")).otherwise(F.col("n")).alias("m")).distinct()
+        found = verifier.similar(met)
         links = found if links is None else links.unionByName(found)
         if last:
             break
@@ -245,10 +312,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     lists = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
     lists = stored(lists.select("key"), "shared-keys")
     signed = stored(texts.mapInArrow(_sign(words, signer, shared(docs, KeyFilter(lists))), _SIGNED)
-                    .select("key", node.alias("node"), "n", "common", "grams"), "signed-sets")
-    sets = signed.where("grams is not null").select("node", "grams").dropDuplicates(["node"])
-    members = signed.where("grams is null").groupBy("key", "node").agg(F.max("n").alias("n"), F.max("common").alias("common"))
-    links = _links(stored(members, "lists"), stored(sets, "sets"), percent)
+                    .select("key", node.alias("node"), "n", "common", "sketch"), "signed-sets")
+    sketches = stored(signed.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"]), "sketches")
+    members = signed.where("sketch is null").groupBy("key", "node").agg(F.max("n").alias("n"), F.max("common").alias("common"))
+    links = _links(stored(members, "lists"), Verifier(texts, words, percent, documents, node, sketches))
 
     rows = documents.select("doc_id", "n_shingles", node.alias("node"))
     if links is None:
