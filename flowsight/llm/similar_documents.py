@@ -26,8 +26,10 @@ SMALLEST_LISTS, LIST_COST = 40, 3
 FREQUENT = 1_000_000
 #: Shingles among which frequent ones are first looked for.
 STRETCH = 3_000_000
-#: Bits of a set's sketch: for each, whether the set holds an odd number of shingles that fall on it.
+#: Fewest bits of a set's sketch; large sets have more.
 SKETCH_BITS = 1024
+#: Sets that share a key from which on it counts as crowded.
+CROWDED = 16
 #: Rounds in which lists are compared with one leader each before all open pairs are.
 LEADER_ROUNDS = 3
 
@@ -102,18 +104,26 @@ def _describe(size: int):
 
 
 class Signer:
-    """Gives each set the keys under which similar sets meet."""
+    """Gives each set the keys under which similar sets meet.
 
-    def __init__(self, percent: int, boundary: int, frequent: np.ndarray):
-        self.percent, self.boundary = percent, boundary
+    A list key is one of the set's rarest shingles. Any order of rarity that all sets share gives whole results;
+    ``frequent`` shingles come last in it, before them those that pass a filter of ``crowded`` keys.
+    """
+
+    def __init__(self, percent: int, boundary: int, frequent: np.ndarray, crowded: tuple[KeyFilter, ...] = ()):
+        self.percent, self.boundary, self.crowded = percent, boundary, crowded
         self.frequent = W.Lookup(frequent)
         self.rank = np.empty(len(self.frequent.keys), np.int64)
-        self.rank[np.searchsorted(self.frequent.keys, frequent)] = np.arange(len(frequent), 0, -1)
+        self.rank[np.searchsorted(self.frequent.keys, frequent)] = np.arange(len(frequent), 0, -1) + 8
 
     def keys(self, grams: np.ndarray) -> tuple[np.ndarray, int]:
-        """Keys of a set, and how many of its shingles are frequent ones."""
+        """Keys of a set, and how many of its shingles are known to be in other sets."""
         n = len(grams)
+        order = np.zeros(n, np.int64)
+        for filter_ in self.crowded:
+            order += filter_.passes(grams)
         at, key = self.frequent.find(grams)
+        order[at] = self.rank[key]
         found = []
         if n <= self.boundary:
             spread = W.mix(grams + np.uint64(1))
@@ -121,14 +131,14 @@ class Signer:
                 left_out = np.array(list(combinations(range(n), n - size)), np.int64).reshape(comb(n, size), n - size)
                 found.append(W.mix(spread.sum() - spread[left_out].sum(axis=1, dtype=np.uint64) + np.uint64(size)))
         if n > self.boundary or 100 * n >= self.percent * (self.boundary + 1):
-            order = np.zeros(n, np.int64)
-            order[at] = self.rank[key]
             found.append(grams[np.argsort(order, kind="stable")[:prefix_length(n, self.percent)]])
-        return np.concatenate(found), len(at)
+        return np.concatenate(found), int((order > 0).sum())
 
 
 def _sketch(grams: np.ndarray) -> np.ndarray:
-    odd = np.bincount((grams >> np.uint64(20) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """For each bit, whether the set holds an odd number of shingles that fall on it."""
+    bits = max(SKETCH_BITS, 1 << (len(grams) // 2).bit_length())
+    odd = np.bincount((grams >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -221,7 +231,8 @@ class Verifier:
         right = self.sketches.select(F.col("node").alias("b"), F.col("sketch").alias("right"))
         bits = F.aggregate(F.zip_with("left", "right", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
         most = F.col("n") + F.col("m") - 2 * self._overlap(F.col("n"), F.col("m"))
-        return pairs.join(left, "a").join(right, "b").where(bits <= most).select("a", "b")
+        return (pairs.join(left, "a").join(right, "b")
+                .where((F.size("left") != F.size("right")) | (bits <= most)).select("a", "b"))
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The pairs (``a`` and ``b`` of sizes ``n`` and ``m``) whose whole sets are similar enough."""
@@ -306,11 +317,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     node = _node_column(documents)
     small = documents.where(F.col("n_shingles").between(1, SMALLEST_LISTS)).groupBy("n_shingles").count().collect()
     boundary = choose_boundary({r[0]: r[1] for r in small}, percent)
-    signer = shared(docs, Signer(percent, boundary, _frequent(described)))
-
-    keyed = texts.mapInArrow(_sign(words, signer), _SIGNED).select("key", node.alias("node"))
-    lists = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-    lists = stored(lists.select("key"), "shared-keys")
+    frequent = _frequent(described)
+
+    def shared_keys(signer) -> DataFrame:
+        keyed = texts.mapInArrow(_sign(words, signer), _SIGNED).select("key", node.alias("node"))
+        keys = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("sets"))
+        return stored(keys.where("a != b").select("key", "sets"), "shared-keys")
+
+    # Keys that turn out to be shared give way to rarer shingles, and only what is shared after that makes lists.
+    first = shared_keys(shared(docs, Signer(percent, boundary, frequent)))
+    crowded = (KeyFilter(first), KeyFilter(first.where(F.col("sets") >= CROWDED)))
+    signer = shared(docs, Signer(percent, boundary, frequent, crowded))
+    lists = shared_keys(signer)
     signed = stored(texts.mapInArrow(_sign(words, signer, shared(docs, KeyFilter(lists))), _SIGNED)
                     .select("key", node.alias("node"), "n", "common", "sketch"), "signed-sets")
     sketches = stored(signed.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"]), "sketches")

@@ -69,7 +69,7 @@ class Grammar:
     """Lexicon of the transducers; ``score`` turns a column of texts into clause weights per document."""
 
     insults: dict[int, float]
-    line: tuple[float, float, float] = (-3.0, 1.0, 0.5)
+    line: tuple[float, float, float] = (-2.0, 1.0, 1.0)
 
     def __post_init__(self):
         weights = {int(h): _BUILT_IN for h in W.word_hashes(INSULTS + THREATS, W.ALPHANUMERIC)} | self.insults
