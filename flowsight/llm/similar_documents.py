@@ -31,7 +31,7 @@ SKETCH_BITS = 1024
 #: Sets that share a key from which on it counts as crowded.
 CROWDED = 16
 #: Rounds in which lists are compared with one leader each before all open pairs are.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 5
 
 
 def overlap(n: int, m: int, percent: int) -> int:
@@ -271,17 +271,18 @@ def _links(lists: DataFrame, verifier: Verifier) -> DataFrame:
         open_keys = per_component.groupBy("key").agg(
             F.sum("sets").cast("double").alias("all"), F.sum(F.col("sets").cast("double") ** 2).alias("joined"),
             F.count("*").alias("components")).where((F.col("components") > 1) & (F.col("all") > (2 if turn else 1)))
-        open_keys = stored(open_keys.select("key", ((F.col("all") ** 2 - F.col("joined")) / 2).alias("pairs")), "open-keys")
+        open_keys = stored(open_keys.select("key", "all", ((F.col("all") ** 2 - F.col("joined")) / 2).alias("pairs")), "open-keys")
         rows, pairs = open_keys.agg(F.count("*"), F.sum("pairs")).first()
         if not rows:
             break
         lists = stored(lists.join(open_keys.select("key"), "key"), "open-lists")
-        last = turn == LEADER_ROUNDS or pairs <= 4 * lists.count()
+        last = turn == LEADER_ROUNDS or pairs <= lists.count()
         if last:
             other = lists.select("key", F.struct("node", "n", "component").alias("leader"))
         else:
-            best = F.struct((-F.col("common") if turn == 0 else F.lit(0)).alias("order"),
-                            F.xxhash64(F.lit(turn), "node").alias("draw"), "node", "n", "component")
+            # Later leaders differ from list to list, so a set meets as many of them as it has lists.
+            draw = (-F.col("common")).cast("bigint") if turn == 0 else F.xxhash64(F.lit(turn), "node", "key")
+            best = F.struct(draw.alias("draw"), "node", "n", "component")
             other = lists.groupBy("key").agg(F.min(best).alias("leader"))
         met = lists.join(other, "key").where((F.col("component") != F.col("leader.component")) & fits)
         if last:
@@ -295,7 +296,8 @@ def _links(lists: DataFrame, verifier: Verifier) -> DataFrame:
         if last:
             break
         joined = connected_components(links)
-        lists = lists.drop("component").join(joined, "node", "left").withColumn(
+        # Lists of two are done, as their only pair was compared.
+        lists = lists.drop("component").join(open_keys.where(F.col("all") > 2).select("key"), "key").join(joined, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
     return links
 
