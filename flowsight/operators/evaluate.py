@@ -132,7 +132,7 @@ def threshold_counts(preds: DataFrame, prob: str = "malicious_probability") -> D
     one = preds.agg(F.count(F.lit(1)).alias("n"), *aggs)
     rows = F.array(*[F.struct(F.lit(lvl).alias("level"), F.lit(t).alias("threshold"),
                               F.col(f"c{i}").alias("rows"),
-                              (F.col(f"c{i}") * 100.0 / F.col("n")).alias("pct"))
+                              F.try_divide(F.col(f"c{i}") * 100.0, F.col("n")).alias("pct"))
                      for i, (lvl, t, _) in enumerate(RISK_LEVELS)])
     return one.select(F.inline(rows))
 

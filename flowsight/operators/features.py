@@ -44,21 +44,11 @@ def flow_features_gold(sessions: DataFrame) -> DataFrame:
 
 
 def labelled_gold(sessions: DataFrame) -> DataFrame:
-    """Gold features of every session with the label of every session sharing its key.
-
-    Equal to joining the features to the rule labels on flow_id, without
-    building the sessions twice: keys shared by several sessions are rare
-    and small, so a window over the key pairs them.
-    """
-    from pyspark.sql import Window
-
+    """Gold features of every session with its own label."""
     from flowsight.operators.labels import label_expr
 
-    with_label = sessions.withColumn("_label", label_expr())
-    paired = with_label.withColumn(
-        "_labels", F.collect_list("_label").over(Window.partitionBy("session_id")))
-    feats = flow_features_gold(paired.withColumn("_carry", F.col("_labels")))
-    return feats.select(*GOLD_FEATURES_WITH_KEY, F.explode("_carry").alias("label"))
+    feats = flow_features_gold(sessions.withColumn("_carry", label_expr()))
+    return feats.select(*GOLD_FEATURES_WITH_KEY, F.col("_carry").alias("label"))
 
 
 def reduce_gold(gold: DataFrame) -> DataFrame:

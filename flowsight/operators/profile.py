@@ -202,33 +202,21 @@ def feature_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     rows or either column is constant over them.
     """
     x = {c: F.col(c).cast("double") for c in cols}
-    means = df.agg(*[F.avg(x[c]).alias(c) for c in cols]).first()
-    shifted = {c: x[c] - F.lit(float(means[c]) if means[c] is not None else 0.0) for c in cols}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     aggs = []
     for i, j in pairs:
-        a, b = shifted[cols[i]], shifted[cols[j]]
         both = x[cols[i]].isNotNull() & x[cols[j]].isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"n_{i}_{j}"),
-            F.sum(F.when(both, a)).alias(f"sa_{i}_{j}"),
-            F.sum(F.when(both, b)).alias(f"sb_{i}_{j}"),
-            F.sum(F.when(both, a * a)).alias(f"saa_{i}_{j}"),
-            F.sum(F.when(both, b * b)).alias(f"sbb_{i}_{j}"),
-            F.sum(F.when(both, a * b)).alias(f"sab_{i}_{j}"),
-        ]
+        a, b = F.when(both, x[cols[i]]), F.when(both, x[cols[j]])
+        aggs += [(F.min(a) < F.max(a)).alias(f"varies_a_{i}_{j}"), (F.min(b) < F.max(b)).alias(f"varies_b_{i}_{j}")]
+        if i != j:
+            aggs += [F.covar_pop(a, b).alias(f"covariance_{i}_{j}"),
+                     (F.stddev_pop(a) * F.stddev_pop(b)).alias(f"deviations_{i}_{j}")]
     row = df.agg(*aggs).first()
 
     def r(i, j):
-        n = float(row[f"n_{i}_{j}"])
-        if n < 2:
-            return None
-        sa, sb = row[f"sa_{i}_{j}"], row[f"sb_{i}_{j}"]
-        saa, sbb, sab = row[f"saa_{i}_{j}"], row[f"sbb_{i}_{j}"], row[f"sab_{i}_{j}"]
-        cxx, cyy, cxy = saa - sa * sa / n, sbb - sb * sb / n, sab - sa * sb / n
-        if cxx <= 1e-12 * saa or cyy <= 1e-12 * sbb or cxx <= 0 or cyy <= 0:
+        if not row[f"varies_a_{i}_{j}"] or not row[f"varies_b_{i}_{j}"]:
             return None
-        return 1.0 if i == j else max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
+        return 1.0 if i == j else max(-1.0, min(1.0, row[f"covariance_{i}_{j}"] / row[f"deviations_{i}_{j}"]))
 
     out = []
     for i, j in pairs:

@@ -243,10 +243,12 @@ def duplicate_captures(packets: DataFrame, files: DataFrame) -> DataFrame:
     ever formed.
     """
     cols = [c for c in packets.columns if c != "file_id"]
+    # The hash passes over NULLs, so which columns are NULL goes in as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols])
     hashed = packets.select(
         "file_id",
-        F.xxhash64(*cols).alias("h1"),
-        F.xxhash64(F.lit("flowsight"), *cols).alias("h2"),
+        F.xxhash64(nulls, *cols).alias("h1"),
+        F.xxhash64(F.lit("flowsight"), nulls, *cols).alias("h2"),
     )
     distinct_rows = hashed.groupBy("file_id", "h1", "h2").agg(F.count(F.lit(1)).alias("_c"))
     prints = distinct_rows.groupBy("file_id").agg(

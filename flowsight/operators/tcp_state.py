@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The TCP standard reads larger shifts as this one.
+MOST_SHIFT = 14
+
 
 def resolve_tcp_state(frames: DataFrame) -> DataFrame:
     tcp = F.col("tcp_seq").isNotNull()
@@ -30,7 +33,7 @@ def resolve_tcp_state(frames: DataFrame) -> DataFrame:
     joined = frames.join(mine, keys, "left").join(theirs, keys, "left")
     both_scale = F.col("my_shift").isNotNull() & F.col("peer_shift").isNotNull()
     scaled = F.when(tcp & both_scale & ~syn_like,
-                    (F.col("tcp_window_size").cast("bigint") * F.pow(F.lit(2), F.col("my_shift")).cast("bigint"))
+                    (F.col("tcp_window_size").cast("bigint") * F.pow(F.lit(2), F.least("my_shift", F.lit(MOST_SHIFT))).cast("bigint"))
                     .cast("int")).otherwise(F.col("tcp_window_size"))
     rel_seq = F.when(tcp, F.pmod(F.col("tcp_seq") - F.col("base_seq"), F.lit(1 << 32)))
     rel_ack = F.when(tcp & F.col("peer_base").isNotNull() & (F.col("tcp_flags") != "0x0002"),

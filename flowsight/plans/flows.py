@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsight.operators import features, labels, reports, sessions
-from flowsight.sources import bronze, tables
+from flowsight.runtime import job_dir
+from flowsight.sources import bronze, csv_export, tables
 
 
 def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +128,10 @@ def label_summary_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reduced_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled gold flows built from packets, as the twelve-feature export."""
-    return features.reduce_gold(features.labelled_gold(_sessions(spark, data_dir)))
+    """Labelled gold flows built from packets, written as the twelve-feature header CSV and returned."""
+    reduced = features.reduce_gold(features.labelled_gold(_sessions(spark, data_dir)))
+    csv_export.write_features_csv(reduced, f"{job_dir(spark, 'reduced_gold')}/flow_features_csv")
+    return reduced
 
 
 def conform_packets(spark: SparkSession, data_dir: str) -> DataFrame:

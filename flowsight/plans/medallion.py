@@ -8,6 +8,7 @@ first unfinished layer and ends with the same tables.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,18 @@ def warehouse_for(spark: SparkSession, data_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/flowsight/{job}/{stamp}"
 
 
+def open_run(spark: SparkSession, warehouse: str) -> str:
+    """The folder of a run that stopped before its end, or else a new one, so every whole run builds its layers anew."""
+    finished = committed_attempts(spark, warehouse, marker="finished/_SUCCESS")
+    started = [run for run in committed_attempts(spark, warehouse, marker="") if run not in finished]
+    return started[-1] if started else f"{warehouse}/attempt={uuid.uuid4().hex}"
+
+
+def close_run(spark: SparkSession, run: str) -> None:
+    """Mark a run as whole; its layers are never taken up again."""
+    spark.range(1).write.mode("errorifexists").parquet(f"{run}/finished")
+
+
 def _layer(spark: SparkSession, path: str, build) -> DataFrame:
     """The stored layer at ``path``: a committed attempt if one exists, else a new one.
 
@@ -73,22 +86,27 @@ def run_layers(spark: SparkSession, packets: DataFrame, warehouse: str) -> dict[
 
 def build_silver_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored session layer from the packet table."""
-    wh = warehouse_for(spark, data_dir, "silver_job")
-    return build_silver(spark, tables.packets(spark, data_dir), wh)
+    run = open_run(spark, warehouse_for(spark, data_dir, "silver_job"))
+    silver = build_silver(spark, tables.packets(spark, data_dir), run)
+    close_run(spark, run)
+    return silver
 
 
 def build_gold_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored labelled-flow layer from the session layer."""
-    wh = warehouse_for(spark, data_dir, "gold_job")
-    silver = build_silver(spark, tables.packets(spark, data_dir), wh)
-    return build_gold(spark, silver.drop("created_at"), wh)
+    run = open_run(spark, warehouse_for(spark, data_dir, "gold_job"))
+    silver = build_silver(spark, tables.packets(spark, data_dir), run)
+    gold = build_gold(spark, silver.drop("created_at"), run)
+    close_run(spark, run)
+    return gold
 
 
 def packets_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole layered run; answers how much traffic falls in each threat class."""
-    wh = warehouse_for(spark, data_dir, "packets_to_gold")
-    run_layers(spark, tables.packets(spark, data_dir), wh)
-    return _layer(spark, f"{wh}/label_summary", lambda: None).orderBy("severity_rank", "label")
+    run = open_run(spark, warehouse_for(spark, data_dir, "packets_to_gold"))
+    run_layers(spark, tables.packets(spark, data_dir), run)
+    close_run(spark, run)
+    return _layer(spark, f"{run}/label_summary", lambda: None).orderBy("severity_rank", "label")
 
 
 def load_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -104,4 +122,5 @@ def load_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def load_bronze_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after loading every source of the data folder."""
-    return load_bronze(spark, data_dir, f"{warehouse_for(spark, data_dir, 'bronze_load')}/bronze")
+    folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return load_bronze(spark, data_dir, f"{shared_dir(spark)}/flowsight/bronze_load/{folder}/bronze")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime
 import hashlib
 import json
-import os
 import time
 import uuid
 
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 
 from flowsight.operators import evaluate, ml, scoring
 from flowsight.runtime import shared_dir
-from flowsight.storage import committed_attempts
+from flowsight.storage import committed_attempts, fingerprint
 from flowsight.schemas import BEHAVIOURAL_FEATURES, FEATURE_PRESETS, LEAKING_FEATURES
 from flowsight.sources import tables
 
@@ -28,14 +27,10 @@ CLASSES_DEFAULT = ["background", "benign", "malicious", "suspicious"]
 
 
 def _store(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Stable folder for a model trained on ``data_dir`` (its files' sizes and times included)."""
+    """Folder for a model or report made from this input with these presets; either one changing gives another folder."""
     path = f"{data_dir.rstrip('/')}/flow_features.parquet"
-    try:
-        st = os.stat(path)
-        stamp = f"{st.st_size}:{int(st.st_mtime)}"
-    except OSError:
-        stamp = ""
-    digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{stamp}".encode()).hexdigest()[:16]
+    made_from = f"{fingerprint(spark, [path])}|{ml.FOREST_PRESETS}|{ml.BOOST_PRESETS}|{FEATURE_PRESETS}"
+    digest = hashlib.sha1(made_from.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/flowsight/models/{digest}/{name}"
 
 
@@ -109,11 +104,11 @@ def fit_boosted(split: DataFrame, preset: str = "behavioural") -> ml.FlowModel:
         train.unpersist()
 
 
-def _bundle(spark: SparkSession, data_dir: str, kind: str, preset: str) -> scoring.ModelBundle:
-    """The stored model of ``kind``/``preset`` for this input, fitted once and reused."""
+def _bundle(spark: SparkSession, data_dir: str, kind: str, preset: str, fit: bool = False) -> scoring.ModelBundle:
+    """The newest stored model of ``kind``/``preset`` for this input; fitted if there is none, or if ``fit`` asks for it."""
     folder = _store(spark, data_dir, f"{kind}_{preset}")
     saved = _saved(spark, folder)
-    if saved:
+    if saved and not fit:
         return scoring.load_bundle(spark, saved)
     split = split_flows(spark, data_dir)
     model = fit_forest(split, preset) if kind == "forest" else fit_boosted(split, preset)
@@ -127,20 +122,25 @@ def _predictions(spark: SparkSession, data_dir: str, bundle: scoring.ModelBundle
     return ml.predict(bundle.model, split, keep=["flow_id", "label", "split"])
 
 
+def _probabilities(preds: DataFrame) -> list:
+    """One probability per label; labels that the training rows lack have none."""
+    return [F.col(f"p_{c}") if f"p_{c}" in preds.columns else F.lit(0.0).alias(f"p_{c}") for c in CLASSES_DEFAULT]
+
+
 def _test_report(preds: DataFrame, classes: list[str]) -> DataFrame:
     return preds.where(F.col("split") == "test").select(
-        "flow_id", "label", "prediction", *[f"p_{c}" for c in CLASSES_DEFAULT])
+        "flow_id", "label", "prediction", *_probabilities(preds))
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split predictions of the class-weighted forest (preset 'behavioural')."""
-    b = _bundle(spark, data_dir, "forest", "behavioural")
+    b = _bundle(spark, data_dir, "forest", "behavioural", fit=True)
     return _test_report(_predictions(spark, data_dir, b), b.model.classes)
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split predictions of the boosted trees (preset 'behavioural')."""
-    b = _bundle(spark, data_dir, "boosted", "behavioural")
+    b = _bundle(spark, data_dir, "boosted", "behavioural", fit=True)
     return _test_report(_predictions(spark, data_dir, b), b.model.classes)
 
 
@@ -148,7 +148,7 @@ def predict_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction and class probabilities for every exported flow."""
     b = _bundle(spark, data_dir, "forest", "behavioural")
     preds = ml.predict(b.model, tables.flow_features(spark, data_dir), keep=["flow_id"])
-    return preds.select("flow_id", "prediction", *[f"p_{c}" for c in CLASSES_DEFAULT])
+    return preds.select("flow_id", "prediction", *_probabilities(preds))
 
 
 def _importance_table(spark: SparkSession, model: ml.FlowModel) -> DataFrame:
