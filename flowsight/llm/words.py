@@ -46,17 +46,23 @@ def _byte_values() -> np.ndarray:
 
 
 _BYTES = _byte_values()
-_powers: dict[str, np.ndarray] = {}
+class _Powers:
+    """Powers of the two hash factors, made anew in each process instead of being sent there."""
 
+    def __init__(self):
+        self.up = self.down = np.empty(0, np.uint64)
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers.get("up", ())) < length + 1:
-        size = max(length, _BLOCK) + 1
-        for name, base in (("up", _STEP), ("down", _BACK)):
-            steps = np.full(size, base & _MASK, dtype=np.uint64)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
+    def __reduce__(self):
+        return _Powers, ()
+
+    def tables(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < length + 1:
+            self.up, self.down = (np.multiply.accumulate(np.concatenate(
+                [np.ones(1, np.uint64), np.full(max(length, _BLOCK), factor & _MASK, np.uint64)])) for factor in (_STEP, _BACK))
+        return self.up, self.down
+
+
+_POWERS = _Powers()
 
 
 @dataclass
@@ -103,7 +109,7 @@ def split_words(column: pa.Array, letters: np.ndarray = SPACED) -> Words:
         after = np.concatenate([inside[1:], [False]])
         after[edges - 1] = False
         first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-        up, down = _power_tables(len(block))
+        up, down = _POWERS.tables(len(block))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[block] * up[:len(block)])])
         hashes.append(mix((sums[last] - sums[first]) * down[first]))
         starts.append(first + at)
