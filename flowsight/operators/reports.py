@@ -288,3 +288,46 @@ def label_summary_by_folder(packets: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("folder", "label")
         .agg(F.count(F.lit(1)).alias("flows"), F.sum("packet_count").alias("packets"))
     )
+
+
+def malicious_frames(packets: DataFrame) -> DataFrame:
+    """Every packet row, in both directions, of the sessions labelled malicious, with session and rule.
+
+    Frames are never grouped by session: only the keys of malicious sessions are joined to them.
+    """
+    from flowsight.functions.keys import session_key
+    from flowsight.operators.labels import with_labels
+    from flowsight.operators.sessions import sessionize
+
+    found = with_labels(sessionize(packets)).where("label = 'malicious'").select(
+        "session_id", F.col("protocol").alias("_protocol"), "rule_id")
+    key = session_key(F.col("ip_src"), F.coalesce("tcp_srcport", "udp_srcport"), F.col("ip_dst"),
+                      F.coalesce("tcp_dstport", "udp_dstport"), F.col("ip_proto"))
+    frames = packets.where("ip_src is not null and ip_dst is not null").withColumn("_session", key)
+    same = (F.col("_session") == F.col("session_id")) & F.col("ip_proto").eqNullSafe(F.col("_protocol"))
+    return frames.join(found, same).select("session_id", "rule_id", *packets.columns)
+
+
+def dedupe_label_impact(packets: DataFrame, files: DataFrame) -> DataFrame:
+    """Sessions per (label with repeated frames, label with each frame counted once), and the frames removed.
+
+    Frames are repeats when they agree in every column and come from files of the same name. Of repeats the row
+    with the smallest ``file_id`` stays. A file that is not listed shares its name with no other.
+    """
+    from flowsight.operators.labels import label_expr
+    from flowsight.operators.sessions import sessionize
+
+    named = packets.join(files.select("file_id", "file_name"), "file_id", "left")
+    own = F.when(F.col("file_name").isNull(), F.col("file_id"))
+    columns = [c for c in packets.columns if c != "file_id"]
+    once = named.groupBy("file_name", own.alias("_unlisted"), *columns).agg(F.min("file_id").alias("file_id"))
+
+    def labelled(rows: DataFrame, name: str) -> DataFrame:
+        return sessionize(rows).select("session_id", "protocol", label_expr().alias(name), "packet_count")
+
+    both = labelled(packets, "label_before").unionByName(labelled(once, "label_after"), allowMissingColumns=True)
+    sessions = both.groupBy("session_id", "protocol").agg(
+        F.max("label_before").alias("label_before"), F.max("label_after").alias("label_after"),
+        F.sum(F.when(F.col("label_before").isNotNull(), F.col("packet_count")).otherwise(-F.col("packet_count"))).alias("removed"))
+    return sessions.groupBy("label_before", "label_after").agg(
+        F.count("*").alias("flows"), F.sum("removed").alias("frames_removed"))

@@ -137,3 +137,16 @@ def reduced_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packet table as bronze rows with a stable id and a load time."""
     return bronze.conform_packets(tables.packets(spark, data_dir))
+
+
+def export_malicious_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored evidence table: every frame of the sessions labelled malicious."""
+    folder = f"{job_dir(spark, 'malicious_frames')}/evidence"
+    evidence = reports.malicious_frames(tables.packets(spark, data_dir))
+    evidence.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(evidence.schema).parquet(folder)
+
+
+def dedupe_label_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How repeated frames and copied captures shift the threat labels."""
+    return reports.dedupe_label_impact(tables.packets(spark, data_dir), tables.capture_files(spark, data_dir))

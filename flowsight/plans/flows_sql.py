@@ -302,3 +302,25 @@ LABEL_SUMMARY_BY_FOLDER = (
     + "select folder, label, count(*)::bigint as flows, sum(packet_count)::bigint as packets "
     + "from l group by folder, label"
 )
+
+MALICIOUS_FRAMES = f"""
+select r.flow_id as session_id, r.rule_id, p.*
+from ({RULE_LABELS}) r
+join ({KEYED_PACKETS}) k on k.session_id = r.flow_id and k.protocol is not distinct from r._protocol
+join (select distinct * from packets) p
+  on p.file_id = k.file_id and p.frame_number = k.frame_number and p.frame_time_epoch = k.frame_time_epoch
+where r.label = 'malicious'
+"""
+
+_EACH_FRAME_ONCE = """
+select p.* replace (min(p.file_id) as file_id)
+from packets p left join capture_files c on c.file_id = p.file_id
+group by all, coalesce(c.file_name, 'unlisted/' || p.file_id)
+"""
+
+DEDUPE_LABEL_IMPACT = f"""
+select b.label as label_before, a.label as label_after, count(*)::bigint as flows,
+       sum(b.packet_count - a.packet_count)::bigint as frames_removed
+from ({{before}}) b join ({{after}}) a on a.flow_id = b.flow_id and a._protocol is not distinct from b._protocol
+group by 1, 2
+"""

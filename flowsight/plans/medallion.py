@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.operators import features, reports, sessions
-from flowsight.runtime import shared_dir
+from flowsight.runtime import job_dir, shared_dir
+from flowsight.schemas import PACKETS
 from flowsight.sources import bronze, captures, csv_export, tables
 from flowsight.storage import committed_attempts, fingerprint
 
@@ -109,18 +110,27 @@ def packets_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layer(spark, f"{run}/label_summary", lambda: None).orderBy("severity_rank", "label")
 
 
-def load_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Append every packet source to the bronze table once: packets, decoded captures, CSV exports."""
-    files = tables.capture_files(spark, data_dir)
-    bronze.append_source(spark, table, "packets", tables.packets(spark, data_dir))
-    decoded = captures.frames_of(captures.decode_with_status(captures.captures_with_content(files)))
-    bronze.append_source(spark, table, "captures", decoded)
-    parsed, quarantine = csv_export.read_packet_csv(tables.capture_csv_lines(spark, data_dir), files)
-    bronze.append_source(spark, table, "csv_exports", parsed.drop("line_no"), quarantine=quarantine)
-    return bronze.read_bronze(spark, table)
+def load_bronze(spark: SparkSession, table: str, packets: DataFrame, files: DataFrame, csv_lines: DataFrame,
+                run: int | None = None) -> None:
+    """Append every packet source to the bronze table: packets, captures decoded from their bytes, CSV exports.
+
+    Each source adds the files that were not loaded from it before, as one batch.
+    """
+    run = run or bronze.next_run(spark, table)
+    bronze.append_source(spark, table, "packets", packets, run=run)
+    new = bronze.not_loaded(spark, table, "captures", captures.captures_with_content(files))
+    decoded = f"{job_dir(spark, 'bronze_load')}/decoded"
+    # Rows are read several times to number them; captures are decoded once.
+    captures.frames_of(captures.decode_with_status(new)).write.mode("errorifexists").parquet(decoded)
+    bronze.append_source(spark, table, "captures", spark.read.schema(PACKETS).parquet(decoded), run=run)
+    parsed, quarantine = csv_export.read_packet_csv(csv_lines, files)
+    bronze.append_source(spark, table, "csv", parsed.drop("line_no"), quarantine=quarantine, run=run)
 
 
 def load_bronze_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after loading every source of the data folder."""
     folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return load_bronze(spark, data_dir, f"{shared_dir(spark)}/flowsight/bronze_load/{folder}/bronze")
+    table = f"{shared_dir(spark)}/flowsight/bronze_load/{folder}/packet_table"
+    load_bronze(spark, table, tables.packets(spark, data_dir), tables.capture_files(spark, data_dir),
+                tables.capture_csv_lines(spark, data_dir))
+    return bronze.read_bronze(spark, table)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowsight.functions.ranking import running_position
 from flowsight.schemas import BRONZE as BRONZE_SCHEMA
 from flowsight.schemas import PACKETS
+from flowsight.sources import batches
 
 PACKET_TABLE_COLUMNS = [f.name for f in PACKETS.fields]
 
@@ -44,71 +46,62 @@ def conform_packets(packets: DataFrame, loaded_at: Column | None = None,
     )
 
 
-# --- The append-only bronze table -------------------------------------------------
-#
-# Rows live in data/batch=<id>; the log (one row per committed batch: source,
-# files, first id, row count) is appended only after a batch's rows are
-# written. Readers take only logged batches, so a load that stops part-way
-# is invisible; a retry of the same files rewrites the same batch folder.
+# --- The append-only bronze table: rows in ``data``, loaded files in ``files``, rejected lines in ``quarantine`` ---
 
-LOG_SCHEMA = "seq long, batch string, source string, files array<bigint>, first_id long, rows long"
+FILES = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("source", T.StringType())])
 
 
-def _log(spark, table: str):
-    from flowsight.storage import committed
+def read_bronze(spark: SparkSession, table: str) -> DataFrame:
+    """The committed rows of a bronze table."""
+    return batches.read(spark, table, "data", BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
 
-    path = f"{table}/_log"
-    return spark.read.parquet(path) if committed(spark, path) else None
 
+def load_history(spark: SparkSession, table: str) -> DataFrame:
+    """One row per committed batch that added rows: its run, source, number of files and rows, and first id."""
+    return batches.log(spark, table).where("rows > 0").select(
+        "run", "source", "files", "rows", "first_id", "committed_at")
 
-def read_bronze(spark, table: str) -> DataFrame:
-    """The committed rows of a bronze table."""
-    log = _log(spark, table)
-    if log is None:
-        return spark.createDataFrame([], BRONZE_SCHEMA)
-    # One logged batch per sequence number (a replayed stream batch may be logged twice).
-    batches = log.groupBy("seq").agg(F.max("batch").alias("batch")).select("batch")
-    return spark.read.parquet(f"{table}/data").join(batches, "batch", "left_semi").select(
-        *BRONZE_SCHEMA.fieldNames())
 
+def not_loaded(spark: SparkSession, table: str, source: str, rows: DataFrame) -> DataFrame:
+    """The rows whose file was not loaded from ``source`` yet."""
+    done = batches.read(spark, table, "files", FILES).where(F.col("source") == source)
+    return rows.join(done.select("file_id").distinct(), "file_id", "left_anti")
 
-def loaded_files(spark, table: str, source: str) -> DataFrame | None:
-    log = _log(spark, table)
-    if log is None:
-        return None
-    return log.where(F.col("source") == source).select(F.explode("files").alias("file_id")).distinct()
 
+def next_run(spark: SparkSession, table: str) -> int:
+    return (batches.log(spark, table).agg(F.max("run")).first()[0] or 0) + 1
 
-def append_source(spark, table: str, source: str, rows: DataFrame,
-                  quarantine: DataFrame | None = None) -> int:
-    """Append the rows of every file of ``source`` not loaded before; return rows added.
 
-    ``rows`` has file_id and the packet columns. Files already in the log
-    are skipped, so rerunning or resuming a load adds each file once.
-    """
-    import hashlib
-    import uuid
+def append_rows(spark: SparkSession, table: str, source: str, rows: DataFrame, quarantine: DataFrame | None = None,
+                key: str | None = None, run: int | None = None) -> int:
+    """Append all ``rows`` as one batch and return their number; without rows or rejected lines nothing is logged.
 
-    done = loaded_files(spark, table, source)
-    pending = rows if done is None else rows.join(done, "file_id", "left_anti")
-    files = sorted(r["file_id"] for r in pending.select("file_id").distinct().collect())
-    if not files:
+    Ids go on after the largest one in the table, whoever wrote it, so batch loads and streams can share a table.
+    """
+    first_id = batches.log(spark, table).agg(F.max(F.col("first_id") + F.col("rows"))).first()[0] or 0
+    batch = batches.new_batch(first_id)
+    batches.write(conform_packets(rows.select(*PACKET_TABLE_COLUMNS), start=first_id), table, "data", batch)
+    here = F.col("batch") == batch
+    stored = batches.written(spark, table, "data", BRONZE_SCHEMA).where(here)
+    files = stored.select("file_id")
+    if quarantine is not None:
+        batches.write(quarantine, table, "quarantine", batch)
+        rejected = batches.written(spark, table, "quarantine", quarantine.schema).where(here)
+        files = files.unionByName(rejected.select("file_id"))
+    batches.write(files.distinct().withColumn("source", F.lit(source)), table, "files", batch)
+    if batches.written(spark, table, "files", FILES).where(here).isEmpty():
         return 0
-    log = _log(spark, table)
-    first_id, seq = 0, 0
-    if log is not None:
-        top = log.agg(F.max(F.col("first_id") + F.col("rows")), F.max("seq")).first()
-        first_id, seq = int(top[0] or 0), int(top[1]) + 1
-    # Every attempt writes its own batch folder; only the logged one is ever read.
-    batch = hashlib.sha1(f"{source}|{first_id}|{files}".encode()).hexdigest()[:20] + "-" + uuid.uuid4().hex[:12]
-    bronze = conform_packets(pending.select(*PACKET_TABLE_COLUMNS), start=first_id)
-    bronze.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(f"{table}/data")
+    count, with_rows = stored.agg(F.count("*"), F.count_distinct("file_id")).first()
+    batches.commit(spark, table, batch, source, key or batch, run or next_run(spark, table), with_rows, count, first_id)
+    return count
+
+
+def append_source(spark: SparkSession, table: str, source: str, rows: DataFrame,
+                  quarantine: DataFrame | None = None, run: int | None = None) -> int:
+    """Append the rows and rejected lines of every file not loaded from ``source`` before; return rows added.
+
+    Rerunning or resuming a load adds each file once, also a file of which every line was rejected.
+    """
     if quarantine is not None:
-        (quarantine.join(F.broadcast(spark.createDataFrame([(f,) for f in files], "file_id bigint")),
-                         "file_id", "left_semi")
-         .withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch")
-         .parquet(f"{table}/quarantine"))
-    written = spark.read.parquet(f"{table}/data").where(F.col("batch") == batch).count()
-    spark.createDataFrame([(seq, batch, source, files, first_id, written)], LOG_SCHEMA) \
-        .write.mode("append").parquet(f"{table}/_log")
-    return written
+        quarantine = not_loaded(spark, table, source, quarantine)
+    return append_rows(spark, table, source, not_loaded(spark, table, source, rows), quarantine, run=run)

@@ -31,15 +31,18 @@ DECODED = T.StructType(
 )
 
 
-def discover_captures(files: DataFrame, folders=CAPTURE_FOLDERS, suffix: str = CAPTURE_SUFFIX) -> DataFrame:
+def discover_captures(files: DataFrame, folders: tuple[str, ...] | None = CAPTURE_FOLDERS,
+                      suffix: str = CAPTURE_SUFFIX) -> DataFrame:
     """Capture files directly in the capture folders whose name ends in ``suffix`` (case-sensitive).
 
-    Nested folders are not searched. ``path`` is folder/name and ``rank``
+    Nested folders are not searched. With ``folders`` None every file of the table counts, whatever its folder. ``path`` is folder/name and ``rank``
     orders files by path in binary order.
     """
     from pyspark.sql import Window
 
-    found = files.where(F.col("folder").isin(list(folders)) & F.col("file_name").endswith(suffix))
+    found = files.where(F.col("file_name").endswith(suffix))
+    if folders is not None:
+        found = found.where(F.col("folder").isin(list(folders)))
     path = F.concat(F.col("folder"), F.lit("/"), F.col("file_name"))
     listed = found.select("file_id", "folder", "file_name", "size_bytes", path.alias("path"))
     return listed.withColumn("rank", F.row_number().over(Window.orderBy("path", "file_id")).cast("int"))
@@ -77,8 +80,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def decode_with_status(files: DataFrame) -> DataFrame:
     """Frames of every file plus one status row per file (``is_status``)."""
     src = files.select("file_id", "content")
-    # One file per task slice keeps a large capture from sharing a task's memory with others.
-    return src.mapInPandas(_decode_batches, DECODED)
+    # Files are dealt to tasks by size, whatever the layout of their table: large captures get a task of their own.
+    return src.repartition("file_id").mapInPandas(_decode_batches, DECODED)
 
 
 def frames_of(decoded: DataFrame, with_wscale: bool = False) -> DataFrame:
@@ -92,9 +95,15 @@ def report_of(decoded: DataFrame, listing: DataFrame) -> DataFrame:
         status, "file_id", "inner").select("file_id", "file_name", "ok", "packets", "bytes", "error")
 
 
-def captures_with_content(files: DataFrame) -> DataFrame:
+def counts_of(report: DataFrame) -> DataFrame:
+    """How many captures of an ingest report decoded, how many failed, and the frames they gave."""
+    return report.agg(F.count_if("ok").alias("decoded"), F.count_if(~F.col("ok")).alias("failed"),
+                      F.coalesce(F.sum("packets"), F.lit(0)).alias("packets"))
+
+
+def captures_with_content(files: DataFrame, folders: tuple[str, ...] | None = CAPTURE_FOLDERS) -> DataFrame:
     """Discovered capture files that carry their bytes."""
-    listing = discover_captures(files)
+    listing = discover_captures(files, folders)
     return files.select("file_id", "content").where(F.col("content").isNotNull()).join(
         listing.select("file_id"), "file_id", "left_semi")
 

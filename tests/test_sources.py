@@ -159,3 +159,18 @@ def test_lenient_booleans(spark, tmp_path):
                            T.StructField("y", T.BooleanType())])
     got = sorted(tuple(r) for r in csv_export.read_features_csv(spark, str(path), schema).collect())
     assert got == [("f1", 1.0, True), ("f2", 0.0, False)]
+
+
+def test_ingest_from_a_storage_folder_passes_a_bad_file(spark, tmp_path):
+    from flowsight.plans.ingest import ingest_folders
+
+    folder = tmp_path / "captures"
+    folder.mkdir()
+    (folder / "good.pcap").write_bytes(pcap(handshake()))
+    # A broken capture, made up for the test.
+    (folder / "broken.pcap").write_bytes(b"not a capture")
+    (folder / "notes.txt").write_text("skipped")
+    frames, report = ingest_folders(spark, [str(folder), str(tmp_path / "absent")], str(tmp_path / "out"))
+    assert frames.count() == len(handshake())
+    assert {(r["file_name"], r["ok"]) for r in report.collect()} == {("good.pcap", True), ("broken.pcap", False)}
+    assert tuple(spark.read.parquet(str(tmp_path / "out/ingest_counts")).first()) == (1, 1, len(handshake()))

@@ -1,11 +1,14 @@
 """Streams and incremental loads: equal to the batch jobs, exactly once across restarts."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
+from flowsight.operators.labels import label_expr
 from flowsight.operators.sessions import sessionize
 from flowsight.plans import incremental
-from flowsight.sources import bronze
+from flowsight.sources import batches, bronze
 from flowsight.streaming import ingest, sessions
 
 from .conftest import assert_same_rows
@@ -68,3 +71,61 @@ def test_bronze_resume_keeps_rows_and_adds_each_file_once(spark, packets, tmp_pa
     assert out.count() == packets.count() and out.select("id").distinct().count() == out.count()
     kept = out.select("id", "file_id", "frame_number").collect()
     assert set(first) <= set(kept)
+
+
+def test_batch_loads_and_streams_share_a_bronze_table(spark, packets, tmp_path):
+    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "bronze"), str(tmp_path / "ck")
+    ids = file_ids(packets)
+    bronze.append_source(spark, table, "packets", packets)
+    stage(packets, landing, ids[:1])
+    ingest.stream_bronze(spark, landing, table, ck).awaitTermination()
+    out = bronze.read_bronze(spark, table)
+    both = packets.count() + packets.where(F.col("file_id") == ids[0]).count()
+    assert out.count() == out.select("id").distinct().count() == both
+    assert bronze.load_history(spark, table).agg(F.sum("rows")).first()[0] == both
+
+
+def test_wholly_rejected_file_is_quarantined_once(spark, packets, tmp_path):
+    table = str(tmp_path / "bronze")
+    bad = spark.createDataFrame([(7, 1, "no packet", 1)], ingest.QUARANTINE)
+    for _ in range(2):
+        assert bronze.append_source(spark, table, "csv", packets.limit(0), quarantine=bad) == 0
+    assert batches.read(spark, table, "quarantine", ingest.QUARANTINE).count() == 1
+    assert bronze.load_history(spark, table).isEmpty()
+
+
+def test_csv_lines_that_arrive_before_their_file_is_listed_are_kept(spark, tmp_path):
+    landing, table = str(tmp_path / "in"), str(tmp_path / "t")
+    # Lines made up for the test; none of them parses.
+    spark.createDataFrame([(1, 1, "x"), (2, 1, "y")], ingest.LINES_SCHEMA).write.parquet(f"{landing}/a")
+    ingest.stream_csv(spark, landing, table, str(tmp_path / "ck"), files_per_batch=9).awaitTermination()
+    listed = spark.createDataFrame([(1, "a.csv")], "file_id bigint, file_name string")
+    later = listed.union(spark.createDataFrame([(2, "b.csv")], listed.schema))
+    for files, count in ((listed, 1), (later, 2)):
+        parsed, rejected = ingest.read_stream_csv(spark, table, files)
+        assert parsed.isEmpty() and rejected.count() == count
+
+
+def test_session_stream_counts_labels_after_a_batch_without_sessions(spark, packets, tmp_path):
+    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    packets.limit(3).withColumn("ip_src", F.lit(None).cast("string")).coalesce(1).write.parquet(f"{landing}/a")
+    sessions.stream_sessions(spark, landing, table, ck, files_per_batch=9).awaitTermination()
+    assert sessions.current_label_counts(spark, table).isEmpty()
+    # Two arrivals that split sessions, so labels change in between.
+    for part, rows in enumerate((packets.where("frame_number % 2 = 0"), packets.where("frame_number % 2 = 1"))):
+        rows.coalesce(1).write.parquet(f"{landing}/b{part}")
+        sessions.stream_sessions(spark, landing, table, ck, files_per_batch=9).awaitTermination()
+    expected = sessionize(packets).groupBy(label_expr().alias("label")).agg(F.count("*").alias("flows"))
+    assert set(sessions.current_label_counts(spark, table).collect()) == set(expected.collect())
+
+
+def test_alert_is_raised_once_per_session(spark, packets, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    changed = sessionize(packets).limit(5)
+    for batch_id, p in enumerate((0.99, 0.0, 0.99)):
+        monkeypatch.setattr(sessions, "predict", lambda _, rows, keep: rows.select(*keep, F.lit(p).alias("p_malicious")))
+        name = batches.new_batch(batch_id)
+        sessions._score(spark, SimpleNamespace(model=None), changed, table, name)
+        batches.commit(spark, table, name, "sessions", str(batch_id))
+    assert sessions.raised_alerts(spark, table).count() == 5
+    assert sessions.current_scores(spark, table).where("malicious_probability > 0.9").count() == 5
