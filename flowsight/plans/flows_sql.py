@@ -4,6 +4,8 @@ Each constant states, over views named after the input tables, what one
 job returns; the tests run it next to the Spark job and compare.
 """
 
+from flowsight.schemas import PACKET_COLUMNS
+
 NORMALIZED_PACKETS = """
 select file_id, frame_number, frame_time_epoch, frame_len,
        ip_src as src_ip, ip_dst as dst_ip, ip_proto as protocol,
@@ -303,24 +305,31 @@ LABEL_SUMMARY_BY_FOLDER = (
     + "from l group by folder, label"
 )
 
+_KEYED_WHOLE_FRAMES = KEYED_PACKETS.replace("\nfrom packets\n", ", packets as frame\nfrom packets\n")
+
 MALICIOUS_FRAMES = f"""
-select r.flow_id as session_id, r.rule_id, p.*
+select r.flow_id as session_id, r.rule_id, unnest(k.frame)
 from ({RULE_LABELS}) r
-join ({KEYED_PACKETS}) k on k.session_id = r.flow_id and k.protocol is not distinct from r._protocol
-join (select distinct * from packets) p
-  on p.file_id = k.file_id and p.frame_number = k.frame_number and p.frame_time_epoch = k.frame_time_epoch
+join ({_KEYED_WHOLE_FRAMES}) k on k.session_id = r.flow_id and k.protocol is not distinct from r._protocol
 where r.label = 'malicious'
 """
 
-_EACH_FRAME_ONCE = """
-select p.* replace (min(p.file_id) as file_id)
+_EACH_FRAME_ONCE = f"""
+select min(p.file_id) as file_id, {", ".join(PACKET_COLUMNS)}
 from packets p left join capture_files c on c.file_id = p.file_id
-group by all, coalesce(c.file_name, 'unlisted/' || p.file_id)
+group by {", ".join(PACKET_COLUMNS)}, c.file_name, case when c.file_name is null then p.file_id end
 """
 
+_SIZED_LABELS = RULE_LABELS.replace("protocol as _protocol", "protocol as _protocol, packet_count")
+
 DEDUPE_LABEL_IMPACT = f"""
 select b.label as label_before, a.label as label_after, count(*)::bigint as flows,
        sum(b.packet_count - a.packet_count)::bigint as frames_removed
-from ({{before}}) b join ({{after}}) a on a.flow_id = b.flow_id and a._protocol is not distinct from b._protocol
+from ({_SIZED_LABELS}) b
+join ({_SIZED_LABELS.replace("""
+from packets
+""", f"""
+from ({_EACH_FRAME_ONCE}) packets
+""")}) a on a.flow_id = b.flow_id and a._protocol is not distinct from b._protocol
 group by 1, 2
 """

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsight.operators import profile, reports
-from flowsight.operators.features import select_features
+from flowsight.operators.features import labelled_gold, select_features
+from flowsight.operators.sessions import sessionize
 from flowsight.runtime import job_dir
-from flowsight.schemas import PROFILE_FEATURES
+from flowsight.schemas import GOLD_FEATURES, LEAKING_FEATURES, PROFILE_FEATURES
 from flowsight.sources import tables
 from flowsight.sources.csv_export import export_and_read_features
 
@@ -133,6 +135,36 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.prune_features(pairs, profile.kruskal_wallis(flows, COLS), COLS)
 
 
+def learning_features(flows: DataFrame, columns: list[str], exclude: list[str]) -> DataFrame:
+    """Which features a model should learn from: neither in ``exclude`` nor redundant.
+
+    Excluded features leave before any comparison, so they cause no other to be dropped. One row per column:
+    feature, eta_squared, excluded, kept, and the feature for which it was dropped.
+    """
+    compared = [c for c in columns if c not in exclude]
+    separation = profile.kruskal_wallis(flows, columns)
+    pairs = profile.correlated_pairs(profile.feature_correlations(flows, compared), compared)
+    pruned = profile.prune_features(pairs, separation, compared)
+    left_out = flows.sparkSession.createDataFrame([(c,) for c in columns if c in exclude], "feature string").join(
+        separation.select("feature", "eta_squared"), "feature", "left")
+    return pruned.select("feature", "eta_squared", F.lit(False).alias("excluded"), "kept", "dropped_for").unionByName(
+        left_out.select("feature", "eta_squared", F.lit(True).alias("excluded"), F.lit(False).alias("kept"),
+                        F.lit(None).cast("string").alias("dropped_for")))
+
+
+def select_learning_features(spark: SparkSession, data_dir: str, exclude: list[str] = LEAKING_FEATURES) -> DataFrame:
+    """Choose among the eighteen gold features; the flow table reduced to the chosen ones is stored as well."""
+    folder = job_dir(spark, "select_learning_features")
+    gold = labelled_gold(sessionize(tables.packets(spark, data_dir)))
+    gold.select("flow_id", *[F.col(c).cast("double") for c in GOLD_FEATURES], "label").write.parquet(f"{folder}/gold")
+    flows = spark.read.parquet(f"{folder}/gold")
+    learning_features(flows, GOLD_FEATURES, exclude).write.parquet(f"{folder}/selection")
+    chosen = spark.read.parquet(f"{folder}/selection")
+    kept = {row["feature"] for row in chosen.where("kept").collect()}
+    flows.select("flow_id", *[c for c in GOLD_FEATURES if c in kept], "label").write.parquet(f"{folder}/reduced")
+    return chosen
+
+
 def rank_features(spark: SparkSession, data_dir: str, metric: str = "eta_squared") -> DataFrame:
     """Top five features by effect size (or by outlier share)."""
     flows = _flows(spark, data_dir)

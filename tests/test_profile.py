@@ -164,3 +164,15 @@ def test_profile_job_writes_its_tables(spark, sf001, tmp_path):
     for name in ("descriptive", "separability", "normality", "outliers", "correlations", "explained_variance"):
         assert spark.read.csv(f"{out}/{name}", header=True).count() > 0
     assert pd.notna(math.pi)
+
+
+def test_learning_features_leave_out_excluded_ones_first(spark):
+    from flowsight.plans.profiling import learning_features
+
+    # ``copy`` repeats ``value``; ``leak`` separates best and equals both, but is excluded.
+    rows = [(float(i), 2.0 * i, float(i), float(i % 7), "ab"[i > 20]) for i in range(40)]
+    flows = spark.createDataFrame(rows, "leak double, copy double, value double, other double, label string")
+    out = {r["feature"]: r for r in learning_features(flows, ["leak", "value", "copy", "other"], ["leak"]).collect()}
+    assert {f for f, r in out.items() if r["kept"]} == {"value", "other"}
+    assert out["copy"]["dropped_for"] == "value" and out["leak"]["dropped_for"] is None
+    assert out["leak"]["excluded"] and out["leak"]["eta_squared"] > 0
