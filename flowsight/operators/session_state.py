@@ -4,7 +4,7 @@ A session table cannot be updated from its finished columns alone (a late
 frame can change the earliest-frame direction, a deviation needs its
 moments). This state keeps what two partial sessions need to combine
 exactly: counts and sums, the earliest frame's ordering key and fields,
-and (count, mean, M2) moments, merged with Chan's parallel formula.
+and (count, mean, M2) moments.
 """
 
 from __future__ import annotations
@@ -47,45 +47,32 @@ def session_state(packets: DataFrame) -> DataFrame:
     )
 
 
-def _merge_moments(prefix: str) -> list[Column]:
-    na, nb = F.coalesce(F.col(f"a.{prefix}_n"), F.lit(0)), F.coalesce(F.col(f"b.{prefix}_n"), F.lit(0))
-    ma, mb = F.col(f"a.{prefix}_mean"), F.col(f"b.{prefix}_mean")
-    qa = F.coalesce(F.col(f"a.{prefix}_m2"), F.lit(0.0))
-    qb = F.coalesce(F.col(f"b.{prefix}_m2"), F.lit(0.0))
-    n = na + nb
-    delta = mb - ma
-    mean = (F.when(na == 0, mb).when(nb == 0, ma)
-            .otherwise(ma + delta * nb.cast("double") / n.cast("double")))
-    m2 = (F.when(na == 0, qb).when(nb == 0, qa)
-          .otherwise(qa + qb + delta * delta * na.cast("double") * nb.cast("double") / n.cast("double")))
-    return [n.alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"), m2.alias(f"{prefix}_m2")]
-
-
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two state tables; sessions in only one side pass through unchanged."""
-    a, b = old.alias("a"), new.alias("b")
-    on = (F.col("a.session_id") == F.col("b.session_id")) & F.col("a.protocol").eqNullSafe(F.col("b.protocol"))
-    j = a.join(b, on, "full")
-    b_first = F.col("a.first_key").isNull() | (F.col("b.first_key").isNotNull()
-                                                & (F.col("b.first_key") < F.col("a.first_key")))
-
-    def add(c: str) -> Column:
-        return (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-
-    return j.select(
-        F.coalesce(F.col("a.session_id"), F.col("b.session_id")).alias("session_id"),
-        F.when(F.col("a.session_id").isNull(), F.col("b.protocol")).otherwise(F.col("a.protocol")).alias("protocol"),
-        F.when(b_first, F.col("b.first_key")).otherwise(F.col("a.first_key")).alias("first_key"),
-        F.when(b_first, F.col("b.first")).otherwise(F.col("a.first")).alias("first"),
-        F.least(F.col("a.start_time"), F.col("b.start_time")).alias("start_time"),
-        F.greatest(F.col("a.end_time"), F.col("b.end_time")).alias("end_time"),
-        *[add(c) for c in COUNTS],
-        *_merge_moments("ttl"),
-        *_merge_moments("win"),
-        F.greatest(F.col("a.mss"), F.col("b.mss")).alias("mss"),
-        (F.coalesce(F.col("a.sack_permitted"), F.lit(False))
-         | F.coalesce(F.col("b.sack_permitted"), F.lit(False))).alias("sack_permitted"),
-    )
+def _combined_moments(prefix: str) -> list[Column]:
+    """Count, mean and M2 of all parts; deviations are taken from the common mean, so nothing cancels out."""
+    parts = F.col(f"_{prefix}")
+    n = F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, part: total + part["n"])
+    mean = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["mean"] * part["n"])
+    mean = F.try_divide(mean, F.col(f"{prefix}_n"))
+    spread = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["m2"] + part["n"] * F.pow(
+        part["mean"] - F.col(f"{prefix}_mean"), F.lit(2.0)))
+    return [n.alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"), spread.alias(f"{prefix}_m2")]
+
+
+def combine_states(states: DataFrame) -> DataFrame:
+    """One state per session from any number of partial ones."""
+    def moments(prefix: str) -> Column:
+        part = F.struct(*[F.col(f"{prefix}_{name}").alias(name) for name in ("n", "mean", "m2")])
+        return F.collect_list(F.when(F.col(f"{prefix}_n") > 0, part)).alias(f"_{prefix}")
+
+    combined = states.groupBy(*KEY).agg(
+        F.min("first_key").alias("first_key"), F.min_by("first", "first_key").alias("first"),
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        *[F.sum(c).alias(c) for c in COUNTS], moments("ttl"), moments("win"),
+        F.max("mss").alias("mss"), F.bool_or("sack_permitted").alias("sack_permitted"))
+    for prefix in ("ttl", "win"):
+        for column, name in zip(_combined_moments(prefix), ("n", "mean", "m2")):
+            combined = combined.withColumn(f"{prefix}_{name}", column)
+    return combined.select(*states.drop("batch").columns)
 
 
 def finish_state(state: DataFrame) -> DataFrame:

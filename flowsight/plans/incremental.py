@@ -1,66 +1,49 @@
-"""Incremental session table: merge newly arrived capture files into stored session state.
+"""Incremental session table: newly arrived capture files join a stored session table without a rebuild.
 
-The stored table is versioned: every merge writes a new state version
-next to the old one and then records it, together with the files it
-merged, in the table's log. Readers follow the log, so a merge that stops
-part-way leaves the previous version in force, and files already in the
-log are skipped, so repeating a merge changes nothing.
+A merge writes the mergeable state of the new frames only; readers combine a session's states. Once in a while a merge
+also writes the combined state of all sessions, from which readers then start. Files merged before are skipped, so
+repeating a merge changes nothing, and a merge that stops part-way counts for nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.operators.session_state import finish_state, merge_states, session_state
-from flowsight.storage import committed
-
+from flowsight.operators.session_state import combine_states, finish_state, session_state
+from flowsight.schemas import PACKETS
+from flowsight.sources import batches, bronze
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
-    path = f"{table}/_log"
-    if not committed(spark, path):
-        return None
-    return spark.read.parquet(path)
+#: Merges after which the states are combined and stored as one.
+MERGES_PER_REWRITE = 16
+MERGE, WHOLE = "merge", "whole"
 
 
-def current_state(spark: SparkSession, table: str) -> DataFrame | None:
-    log = _log(spark, table)
-    if log is None:
-        return None
-    last = log.agg(F.max_by("version", "seq")).first()[0]
-    return spark.read.parquet(f"{table}/state/version={last}")
+def current_state(spark: SparkSession, table: str) -> DataFrame:
+    """One state per session, combined from the last whole state and the merges after it."""
+    log = batches.log(spark, table)
+    whole = log.where(F.col("source") == WHOLE).agg(F.max("run")).first()[0] or 0
+    schema = session_state(spark.createDataFrame([], PACKETS)).schema
+    states = batches.written(spark, table, "state", schema)
+    return combine_states(states.join(log.where(F.col("run") >= whole).select("batch"), "batch", "left_semi"))
 
 
-def merged_files(spark: SparkSession, table: str) -> DataFrame | None:
-    log = _log(spark, table)
-    return None if log is None else log.select(F.explode("files").alias("file_id")).distinct()
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The session table as of the last merge."""
+    return finish_state(current_state(spark, table))
 
 
 def merge_packets(spark: SparkSession, table: str, packets: DataFrame) -> DataFrame:
     """Merge the frames of files not merged before into the stored table; return the session table."""
-    done = merged_files(spark, table)
-    new = packets if done is None else packets.join(done, "file_id", "left_anti")
-    files = sorted(r["file_id"] for r in new.select("file_id").distinct().collect())
-    state = current_state(spark, table)
-    if files:
-        delta = session_state(new)
-        merged = delta if state is None else merge_states(state, delta)
-        version = uuid.uuid4().hex
-        merged.write.mode("errorifexists").parquet(f"{table}/state/version={version}")
-        log = _log(spark, table)
-        seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
-        entry = spark.createDataFrame([(seq, version, files)], "seq long, version string, files array<bigint>")
-        entry.write.mode("append").parquet(f"{table}/_log")
-        state = spark.read.parquet(f"{table}/state/version={version}")
-    if state is None:
-        return finish_state(session_state(packets.limit(0)))
-    return finish_state(state)
-
-
-def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    state = current_state(spark, table)
-    if state is None:
-        raise FileNotFoundError(f"no session table at {table}")
-    return finish_state(state)
+    new = bronze.not_loaded(spark, table, MERGE, packets)
+    run = bronze.next_run(spark, table)
+    batch = batches.new_batch(run)
+    batches.write(new.select("file_id").distinct().withColumn("source", F.lit(MERGE)), table, "files", batch)
+    if not batches.written(spark, table, "files", bronze.FILES).where(F.col("batch") == batch).isEmpty():
+        batches.write(session_state(new), table, "state", batch)
+        batches.commit(spark, table, batch, MERGE, batch, run=run)
+        if run % MERGES_PER_REWRITE == 0:
+            whole = batches.new_batch(run + 1)
+            batches.write(current_state(spark, table), table, "state", whole)
+            batches.commit(spark, table, whole, WHOLE, whole, run=run + 1)
+    return read_sessions(spark, table)

@@ -61,6 +61,25 @@ def test_incremental_merge_equals_batch_and_repeats_are_noops(spark, packets, tm
     assert_same_rows(twice, expected)
 
 
+def test_many_merges_and_rewrites_equal_batch(spark, packets, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGES_PER_REWRITE", 2)
+    # Every session is spread over four made-up files.
+    spread = packets.withColumn("file_id", F.col("file_id") * 4 + F.col("frame_number") % 4)
+    for part in range(4):
+        merged = incremental.merge_packets(spark, str(tmp_path), spread.where(F.col("file_id") % 4 == part))
+    assert_same_rows(merged.toPandas(), sessionize(spread).toPandas())
+    assert not batches.log(spark, str(tmp_path)).where("source = 'whole'").isEmpty()
+
+
+def test_no_alerts_is_no_error(spark, packets, tmp_path):
+    from flowsight.plans.alerts import raise_alerts
+
+    found = sessionize(packets)
+    for p, count in ((0.0, 0), (0.99, found.count())):
+        scores = found.select("session_id", "protocol", F.lit(p).alias("malicious_probability"))
+        assert raise_alerts(spark, scores, found, table=str(tmp_path / "alerts")).count() == count
+
+
 def test_bronze_resume_keeps_rows_and_adds_each_file_once(spark, packets, tmp_path):
     table = str(tmp_path / "bronze")
     bronze.append_source(spark, table, "packets", packets.where(F.col("file_id") % 2 == 1))
