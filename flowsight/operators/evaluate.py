@@ -157,20 +157,21 @@ def target_confidence(preds: DataFrame, prob: str = "malicious_probability",
                        F.max("total").alias("total"))
 
 
-def risk_level(prob: Column) -> Column:
-    """The risk level of a malicious probability."""
-    expr = None
-    for lvl, t, _ in RISK_LEVELS:
-        expr = F.when(prob >= t, F.lit(lvl)) if expr is None else expr.when(prob >= t, F.lit(lvl))
-    return expr.otherwise(F.lit(RISK_LEVELS[-1][0]))
+def _by_risk(prob: Column, values: list[str], thresholds: list[float] | None) -> Column:
+    expr = F
+    for value, t in zip(values, thresholds or [t for _, t, _ in RISK_LEVELS]):
+        expr = expr.when(prob >= t, F.lit(value))
+    return expr.otherwise(F.lit(values[-1]))
 
 
-def recommendation(prob: Column) -> Column:
+def risk_level(prob: Column, thresholds: list[float] | None = None) -> Column:
+    """The risk level of a malicious probability; ``thresholds`` (highest first) replace the usual ones."""
+    return _by_risk(prob, [level for level, _, _ in RISK_LEVELS], thresholds)
+
+
+def recommendation(prob: Column, thresholds: list[float] | None = None) -> Column:
     """The recommended action for a malicious probability."""
-    expr = None
-    for _, t, action in RISK_LEVELS:
-        expr = F.when(prob >= t, F.lit(action)) if expr is None else expr.when(prob >= t, F.lit(action))
-    return expr.otherwise(F.lit(RISK_LEVELS[-1][2]))
+    return _by_risk(prob, [action for _, _, action in RISK_LEVELS], thresholds)
 
 
 def confidence_levels(preds: DataFrame, key: str = "flow_id",

@@ -83,3 +83,14 @@ def test_alert_records(spark):
     a = {r["session_id"]: r for r in anomaly_records(scores, sessions).collect()}
     assert set(a) == {"s1", "s3"} and a["s1"]["severity"] == "critical" and a["s3"]["severity"] == "low"
     assert len({r["anomaly_id"] for r in a.values()}) == 2 and '"packet_count":5' in a["s1"]["evidence"]
+
+
+def test_thresholds_of_a_bundle_replace_the_usual_ones(spark):
+    from pyspark.sql import functions as F
+
+    from flowsight.operators.evaluate import RISK_LEVELS, risk_level
+
+    levels = [level for level, _, _ in RISK_LEVELS]
+    strict = [0.5 / (i + 1) for i in range(len(levels))]
+    row = spark.range(1).select(risk_level(F.lit(0.5)).alias("usual"), risk_level(F.lit(0.5), strict).alias("strict")).first()
+    assert row["strict"] == levels[0] != row["usual"]

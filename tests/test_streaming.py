@@ -144,7 +144,7 @@ def test_alert_is_raised_once_per_session(spark, packets, tmp_path, monkeypatch)
     for batch_id, p in enumerate((0.99, 0.0, 0.99)):
         monkeypatch.setattr(sessions, "predict", lambda _, rows, keep: rows.select(*keep, F.lit(p).alias("p_malicious")))
         name = batches.new_batch(batch_id)
-        sessions._score(spark, SimpleNamespace(model=None), changed, table, name)
+        sessions._score(spark, SimpleNamespace(model=None, thresholds=None), changed, table, name)
         batches.commit(spark, table, name, "sessions", str(batch_id))
     assert sessions.raised_alerts(spark, table).count() == 5
     assert sessions.current_scores(spark, table).where("malicious_probability > 0.9").count() == 5
