@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm import words as W
-from flowsight.llm.components import connected_components
+from flowsight.llm.components import connected_components, contract
 from flowsight.llm.key_filter import KeyFilter
 from flowsight.llm.storage import join_groups, shared, stored
 
@@ -30,8 +30,9 @@ STRETCH = 3_000_000
 SKETCH_BITS = 1024
 #: Sets that share a key from which on it counts as crowded.
 CROWDED = 16
-#: Rounds in which lists are compared with one leader each before all open pairs are.
-LEADER_ROUNDS = 5
+#: Rounds in which lists are compared with one leader each before all open pairs are, and the share of open pairs
+#: that a round must leave behind for another one to be worth it.
+LEADER_ROUNDS, LEADER_GAIN = 5, 0.2
 
 
 def overlap(n: int, m: int, percent: int) -> int:
@@ -116,23 +117,31 @@ class Signer:
         self.rank = np.empty(len(self.frequent.keys), np.int64)
         self.rank[np.searchsorted(self.frequent.keys, frequent)] = np.arange(len(frequent), 0, -1) + 8
 
-    def keys(self, grams: np.ndarray) -> tuple[np.ndarray, int]:
-        """Keys of a set, and how many of its shingles are known to be in other sets."""
+    def keys(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Keys of a set, the reach of each, and how many of its shingles are known to be in other sets.
+
+        A pair must be compared only in the list of the rarest shingle that both sets hold. The later a shingle comes
+        in a set, the fewer are left to share; its reach is the largest partner for which they suffice.
+        """
         n = len(grams)
         order = np.zeros(n, np.int64)
         for filter_ in self.crowded:
             order += filter_.passes(grams)
         at, key = self.frequent.find(grams)
         order[at] = self.rank[key]
-        found = []
+        found, reach, largest = [], [], 100 * n // self.percent
         if n <= self.boundary:
             spread = W.mix(grams + np.uint64(1))
             for size in subset_sizes(n, self.boundary, self.percent):
                 left_out = np.array(list(combinations(range(n), n - size)), np.int64).reshape(comb(n, size), n - size)
                 found.append(W.mix(spread.sum() - spread[left_out].sum(axis=1, dtype=np.uint64) + np.uint64(size)))
+                reach.append(np.full(len(left_out), largest))
         if n > self.boundary or 100 * n >= self.percent * (self.boundary + 1):
-            found.append(grams[np.argsort(order, kind="stable")[:prefix_length(n, self.percent)]])
-        return np.concatenate(found), int((order > 0).sum())
+            length = prefix_length(n, self.percent)
+            found.append(grams[np.argsort(order, kind="stable")[:length]])
+            left = n - np.arange(length)
+            reach.append(np.minimum(left * (100 + self.percent) // self.percent - n, largest))
+        return np.concatenate(found), np.concatenate(reach), int((order > 0).sum())
 
 
 def _sketch(grams: np.ndarray) -> np.ndarray:
@@ -143,37 +152,39 @@ def _sketch(grams: np.ndarray) -> np.ndarray:
 
 
 def _sign(size: int, signer, known=None):
-    """Rows (key, checksums, set size, frequent shingles) of every distinct set of a task.
+    """Rows (key, reach, checksums, set size, frequent shingles) of every distinct set of a task.
 
     With a filter of ``known`` keys only those that pass are given, and a row with the sketch of each set.
     """
     def run(batches):
         seen = set()
-        names = ["key", "low", "high", "n", "common", "sketch"]
+        names = ["key", "reach", "low", "high", "n", "common", "sketch"]
         for _, sets, sums in _sets(batches, size):
-            keys, rows, sketches = [], [], []
+            keys, reaches, rows, sketches = [], [], [], []
             for s, (low, high) in zip(sets, sums.tolist()):
                 if not len(s) or (low, high) in seen:
                     continue
                 seen.add((low, high))
-                own, common = signer().keys(s)
+                own, reach, common = signer().keys(s)
                 if known is not None:
-                    own = own[known().passes(own)]
+                    passed = known().passes(own)
+                    own, reach = own[passed], reach[passed]
                     if len(own):
                         sketches.append((low, high, _sketch(s)))
                 keys.append(own)
+                reaches.append(reach)
                 rows.append((low, high, len(s), common, len(own)))
             if not keys:
                 continue
             table = np.array(rows, np.uint64)
             table = np.repeat(table[:, :4], table[:, 4].astype(np.int64), axis=0)
-            columns = [np.concatenate(keys), *table.T]
+            columns = [np.concatenate(keys), np.concatenate(reaches), *table.T]
             yield pa.RecordBatch.from_arrays([*[_signed(c.copy()) for c in columns],
                                               pa.nulls(len(table), pa.list_(pa.int64()))], names)
             if sketches:
                 none = pa.nulls(len(sketches), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [none, _signed([x[0] for x in sketches]), _signed([x[1] for x in sketches]), none, none,
+                    [none, none, _signed([x[0] for x in sketches]), _signed([x[1] for x in sketches]), none, none,
                      _lists([x[2] for x in sketches])], names)
     return run
 
@@ -195,7 +206,7 @@ def _whole_sets(size: int, wanted):
     return run
 
 
-_SIGNED = "key bigint, low bigint, high bigint, n bigint, common bigint, sketch array<bigint>"
+_SIGNED = "key bigint, reach bigint, low bigint, high bigint, n bigint, common bigint, sketch array<bigint>"
 
 
 def _node_column(documents: DataFrame) -> Column:
@@ -260,42 +271,47 @@ def _links(lists: DataFrame, verifier: Verifier) -> DataFrame:
 
     A list is first compared with a leader, the set with the most frequent shingles, as near copies of one text
     mostly are similar to the most typical of them. Lists whose sets are joined by now are done, and so are lists of
-    two. Later rounds take other leaders; when few pairs are open, or after the last round, all open pairs are compared.
+    two. Later rounds take other leaders. All open pairs are compared once they are few, or leaders no longer close many.
     """
     percent = verifier.percent
-    fits = 100 * F.least("n", "leader.n") >= percent * F.greatest("n", "leader.n")
     lists = lists.withColumn("component", F.col("node"))
-    links = None
+    # The smaller set of a pair must reach the larger one, so it reaches beyond its own size.
+    reaching = F.count_if(F.col("reach") >= F.col("n")).cast("double")
+    links, before = None, float("inf")
     for turn in range(LEADER_ROUNDS + 1):
-        per_component = lists.groupBy("key", "component").agg(F.count("*").alias("sets"))
+        per_component = lists.groupBy("key", "component").agg(F.count("*").cast("double").alias("sets"), reaching.alias("reaching"))
         open_keys = per_component.groupBy("key").agg(
-            F.sum("sets").cast("double").alias("all"), F.sum(F.col("sets").cast("double") ** 2).alias("joined"),
-            F.count("*").alias("components")).where((F.col("components") > 1) & (F.col("all") > (2 if turn else 1)))
-        open_keys = stored(open_keys.select("key", "all", ((F.col("all") ** 2 - F.col("joined")) / 2).alias("pairs")), "open-keys")
+            F.sum("sets").alias("all"), (F.sum("sets") * F.sum("reaching") - F.sum(F.col("sets") * F.col("reaching"))).alias("pairs"))
+        open_keys = stored(open_keys.where((F.col("pairs") > 0) & (F.col("all") > (2 if turn else 1))), "open-keys")
         rows, pairs = open_keys.agg(F.count("*"), F.sum("pairs")).first()
         if not rows:
             break
         lists = stored(lists.join(open_keys.select("key"), "key"), "open-lists")
-        last = turn == LEADER_ROUNDS or pairs <= lists.count()
+        last = turn == LEADER_ROUNDS or pairs > (1 - LEADER_GAIN) * before or pairs <= lists.count()
+        before = pairs
+        member = F.struct("node", "n", "reach", "component")
         if last:
-            other = lists.select("key", F.struct("node", "n", "component").alias("leader"))
+            other = lists.where("reach >= n").select("key", member.alias("other"))
+            fits = ((F.struct("other.n", "other.node") < F.struct("n", "node"))
+                    & (F.col("n") <= F.col("other.reach")) & (F.col("other.n") <= F.col("reach")))
         else:
             # Later leaders differ from list to list, so a set meets as many of them as it has lists.
             draw = (-F.col("common")).cast("bigint") if turn == 0 else F.xxhash64(F.lit(turn), "node", "key")
-            best = F.struct(draw.alias("draw"), "node", "n", "component")
-            other = lists.groupBy("key").agg(F.min(best).alias("leader"))
-        met = lists.join(other, "key").where((F.col("component") != F.col("leader.component")) & fits)
-        if last:
-            met = met.where(F.col("node") < F.col("leader.node"))
-        small, large = F.col("node") < F.col("leader.node"), F.col("leader.node")
-        met = met.select(F.least("node", large).alias("a"), F.greatest("node", large).alias("b"),
-                         F.when(small, F.col("n")).otherwise(F.col("leader.n")).alias("n"),
-                         F.when(small, F.col("leader.n")).otherwise(F.col("n")).alias("m")).distinct()
+            other = lists.groupBy("key").agg(F.min(F.struct((F.col("reach") < F.col("n")).alias("short"), draw.alias("draw"),
+                                                            member.alias("set"))).alias("best")).select("key", F.col("best.set").alias("other"))
+            fits = 100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")
+        met = lists.join(other, (lists["key"] == other["key"]) & (F.col("component") != F.col("other.component")) & fits)
+        first = F.col("node") < F.col("other.node")
+        met = met.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"),
+                         F.when(first, F.col("n")).otherwise(F.col("other.n")).alias("n"),
+                         F.when(first, F.col("other.n")).otherwise(F.col("n")).alias("m")).distinct()
         found = verifier.similar(met)
         links = found if links is None else links.unionByName(found)
         if last:
             break
-        joined = connected_components(links)
+        # One contraction joins most sets of a component, which is enough to tell what need not be compared.
+        links = contract(links)
+        joined = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
         # Lists of two are done, as their only pair was compared.
         lists = lists.drop("component").join(open_keys.where(F.col("all") > 2).select("key"), "key").join(joined, "node", "left").withColumn(
             "component", F.coalesce("component", "node"))
@@ -332,9 +348,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     signer = shared(docs, Signer(percent, boundary, frequent, crowded))
     lists = shared_keys(signer)
     signed = stored(texts.mapInArrow(_sign(words, signer, shared(docs, KeyFilter(lists))), _SIGNED)
-                    .select("key", node.alias("node"), "n", "common", "sketch"), "signed-sets")
+                    .select("key", "reach", node.alias("node"), "n", "common", "sketch"), "signed-sets")
     sketches = stored(signed.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"]), "sketches")
-    members = signed.where("sketch is null").groupBy("key", "node").agg(F.max("n").alias("n"), F.max("common").alias("common"))
+    members = signed.where("sketch is null").groupBy("key", "node").agg(*[F.max(c).alias(c) for c in ("n", "common", "reach")])
     links = _links(stored(members, "lists"), Verifier(texts, words, percent, documents, node, sketches))
 
     rows = documents.select("doc_id", "n_shingles", node.alias("node"))
