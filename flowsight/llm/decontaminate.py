@@ -65,12 +65,13 @@ class PassageIndex:
         return np.unique(np.concatenate(found), axis=0)
 
     def _stretch(self, same: np.ndarray) -> tuple[int, int]:
-        """The stretch in which agreeing words outweigh replaced ones most, at the asked-for share."""
-        cost = self.least_same / (1 - self.least_same) if self.least_same < 1 else len(same) + 1.0
-        sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -cost))])
-        lowest = np.minimum.accumulate(sums)
-        end = int(np.argmax(sums - lowest))
-        return int(np.argmin(sums[:end + 1])), end
+        """The longest stretch in which at least the asked-for share of words agrees; (0, 0) if there is none."""
+        # Rounding keeps a stretch that has exactly the share.
+        sums = np.round(np.concatenate([[0], np.cumsum(same)]) - self.least_same * np.arange(len(same) + 1), 6)
+        highest = np.maximum.accumulate(sums[::-1])  # from each place to the end, last place first
+        ends = len(same) - np.searchsorted(highest, sums)
+        first = int(np.argmax(ends - np.arange(len(sums))))
+        return first, int(ends[first])
 
     def search(self, column: pa.Array) -> pa.Array:
         hits, counts = [], []
@@ -98,13 +99,12 @@ class PassageIndex:
         low, high = max(start, begun), min(start + len(own), int(text.firsts[doc + 1]))
         same = text.hashes[low:high] == own[low - start:high - start]
         least = min(self.least_words, len(own))
-        if same.sum() < least * self.least_same:
+        if same.sum() < least * self.least_same - 1e-6:
             return None
         first, end = self._stretch(same)
-        agreeing = int(same[first:end].sum())
-        if end - first < least or agreeing < self.least_same * (end - first):
+        if end - first < least:
             return None
-        return int(self.item_ids[item]), low + first - begun, end - first, agreeing
+        return int(self.item_ids[item]), low + first - begun, end - first, int(same[first:end].sum())
 
 
 def _indexes(benchmark: DataFrame, least_words: int, least_same: float, shortest: int):

@@ -186,6 +186,23 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert find_passages(table(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_every_stretch_with_enough_agreeing_words_is_found(spark):
+    """Up to a fifth of the words is replaced anywhere, also at the ends and side by side."""
+    pick, docs, items, expected = random.Random(21), [], [], set()
+    for i in range(400):
+        words = prose(pick.randint(13, 20), 5000 + i).split()
+        items.append((i, " ".join(words)))
+        for at in pick.sample(range(len(words)), pick.randint(1, 5)):
+            words[at] = "new"
+        docs.append((i, " ".join(words), "", ""))
+        same = [a == b for a, b in zip(words, items[i][1].split())]
+        if any(5 * sum(same[a:b]) >= 4 * (b - a) for a in range(len(same)) for b in range(a + 13, len(same) + 1)):
+            expected.add((i, i))
+    found = find_passages(table(spark, docs), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and 200 < len(expected) < 400
+    assert all(r.n_words >= 13 and 5 * r.n_same >= 4 * r.n_words for r in found)
+
+
 def toxic_corpus(spark):
     # "zurk" and "blant" are insults only in these made-up documents.
     rows, labels = [], []
