@@ -22,9 +22,9 @@ _LINES[[0x0A, 0x0D]] = False
 
 
 def _windows(part: pa.Array, least_words: int):
-    """For each window of a column: text, first and last line, fingerprint and hash of all its lines.
+    """For each window of a column: text, first and last line, fingerprint, its place and the hash of all lines.
 
-    Lines are numbered without blank ones.
+    Lines are numbered without blank ones, within their text; places count through the whole column.
     """
     lines = W.split_words(part, _LINES)
     starts = W.split_words(part).starts
@@ -33,16 +33,17 @@ def _windows(part: pa.Array, least_words: int):
     end = np.searchsorted(words, words[:-1] + least_words)  # one past the last line
     first = np.flatnonzero(end <= lines.firsts[1:][owner])
     length = end[first] - first
-    least, whole = lines.hashes[first].copy(), W.mix(lines.hashes[first])
+    least, place, whole = lines.hashes[first].copy(), first.copy(), W.mix(lines.hashes[first])
     open_, step = np.flatnonzero(length > 1), 1
     while len(open_):
         line = lines.hashes[first[open_] + step]
-        least[open_] = np.minimum(least[open_], line)
+        lower = line < least[open_]
+        least[open_[lower]], place[open_[lower]] = line[lower], first[open_[lower]] + step
         whole[open_] = W.mix(whole[open_] * np.uint64(3) + line)
         step += 1
         open_ = open_[length[open_] > step]
     text = owner[first]
-    return text, first - lines.firsts[text], end[first] - 1 - lines.firsts[text], least, whole
+    return text, first - lines.firsts[text], end[first] - 1 - lines.firsts[text], least, place, whole
 
 
 def _fingerprints(least_words: int):
@@ -50,10 +51,9 @@ def _fingerprints(least_words: int):
     def run(batches):
         for batch in batches:
             for part in W.slices(batch.column("text")):
-                text, first, last, least, _ = _windows(part, least_words)
-                # Neighbouring windows mostly choose the same line, which counts once for each text and hash run.
-                fresh = np.ones(len(least), dtype=bool)
-                fresh[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (first[1:] > last[:-1])
+                _, _, _, least, place, _ = _windows(part, least_words)
+                # Neighbouring windows mostly choose the same line, which counts once.
+                _, fresh = np.unique(place, return_index=True)
                 keys, count = np.unique(least[fresh], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(count)], ["key", "places"])
     return run
@@ -65,7 +65,7 @@ def _met_windows(least_words: int, met):
         for batch in batches:
             at = 0
             for part in W.slices(batch.column("text")):
-                text, first, last, least, whole = _windows(part, least_words)
+                text, first, last, least, _, whole = _windows(part, least_words)
                 kept = np.flatnonzero(met().passes(least))
                 rows = pa.array(text[kept] + at)
                 yield pa.RecordBatch.from_arrays(

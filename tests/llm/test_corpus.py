@@ -275,3 +275,10 @@ def test_repeated_runs_of_lines_go_and_first_ones_stay(spark):
     found = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(table(spark, rows)).collect()}
     same = {r[0]: (r[1], 0) for r in rows}
     assert found == same | {2: ("x\n\nmine", 3), 6: (prose(60, 40) + "\nbetween", 1), 8: ("", 1)}
+
+
+def test_runs_repeated_back_to_back_keep_their_first_occurrence(spark):
+    line, block = prose(10, 50), [prose(20, 51 + i) for i in range(3)]
+    rows = [(1, "\n".join([line] * 1000), "", ""), (2, "\n".join(["start", *block * 4, "end"]), "", "")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(table(spark, rows)).collect()}
+    assert found == {1: ("\n".join([line] * 5), 995), 2: ("\n".join(["start", *block, "end"]), 9)}
