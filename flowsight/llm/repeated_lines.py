@@ -1,9 +1,10 @@
 """Removal of runs of lines that stood elsewhere before, found by winnowing.
 
-From every line on, the fewest lines that reach the asked-for number of words form a window. Each window's
-smallest line hash is its fingerprint, so two texts that share a run of that many words share a fingerprint.
-Only where fingerprints meet are whole windows compared; a window on either side of the meeting extends the
-match, and all but the first occurrence of a window is deleted.
+From every line on, and back from every line, the fewest lines that reach the asked-for number of words form a
+window. Every line of a run of that many words lies in a window that does not leave the run, so windows cover
+repeated runs up to both ends. Each window's smallest line hash is its fingerprint, so two texts that share a
+window share a fingerprint. Only where fingerprints meet are whole windows compared, and all but the first
+occurrence of a window is deleted.
 """
 
 from __future__ import annotations
@@ -32,7 +33,12 @@ def _windows(part: pa.Array, least_words: int):
     owner = np.repeat(np.arange(len(part)), np.diff(lines.firsts))
     end = np.searchsorted(words, words[:-1] + least_words)  # one past the last line
     first = np.flatnonzero(end <= lines.firsts[1:][owner])
-    length = end[first] - first
+    # Windows that end with a line, without those that are the shortest from their first line on as well.
+    begin = np.searchsorted(words, words[1:] - least_words, "right") - 1
+    back = np.flatnonzero(begin >= lines.firsts[:-1][owner])
+    back = back[end[begin[back]] != back + 1]
+    first, end = np.concatenate([first, begin[back]]), np.concatenate([end[first], back + 1])
+    length = end - first
     least, place, whole = lines.hashes[first].copy(), first.copy(), W.mix(lines.hashes[first])
     open_, step = np.flatnonzero(length > 1), 1
     while len(open_):
@@ -43,7 +49,7 @@ def _windows(part: pa.Array, least_words: int):
         step += 1
         open_ = open_[length[open_] > step]
     text = owner[first]
-    return text, first - lines.firsts[text], end[first] - 1 - lines.firsts[text], least, place, whole
+    return text, first - lines.firsts[text], end - 1 - lines.firsts[text], least, place, whole
 
 
 def _fingerprints(least_words: int):

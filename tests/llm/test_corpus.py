@@ -282,3 +282,30 @@ def test_runs_repeated_back_to_back_keep_their_first_occurrence(spark):
     rows = [(1, "\n".join([line] * 1000), "", ""), (2, "\n".join(["start", *block * 4, "end"]), "", "")]
     found = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(table(spark, rows)).collect()}
     assert found == {1: ("\n".join([line] * 5), 995), 2: ("\n".join(["start", *block, "end"]), 9)}
+
+
+def repeated_by_brute_force(texts, least_words):
+    """For each text, the lines of all runs with enough words that also stand earlier without overlapping them."""
+    runs, gone = {}, [set() for _ in texts]
+    for t, lines in enumerate(texts):
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(line.split()) for line in lines[a:b]) >= least_words:
+                    kept, end = runs.setdefault(tuple(lines[a:b]), (t, b))
+                    gone[t].update(range(max(a, end) if kept == t else a, b) if (kept, end) != (t, b) else ())
+    return gone
+
+
+def test_repeated_runs_go_up_to_their_ends(spark):
+    long, short = prose(60, 60), [prose(10, 61 + i) for i in range(3)]
+    rows = [(i, "\n".join([f"start {i}", long, *short, f"end {i}"]), "", "") for i in range(2)]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(table(spark, rows)).collect()}
+    assert found == {0: rows[0][1], 1: "start 1\nend 1"}
+
+    pick = random.Random(70)
+    lines = [prose(n, 71 + n) for n in (1, 2, 3, 5, 8, 13)]
+    texts = [pick.choices(lines, k=pick.randint(1, 9)) for _ in range(150)]
+    docs = table(spark, [(i, "\n".join(text), "", "") for i, text in enumerate(texts)])
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs, least_words=12).collect()}
+    for i, gone in enumerate(repeated_by_brute_force(texts, 12)):
+        assert found[i] == "\n".join(line for n, line in enumerate(texts[i]) if n not in gone)
