@@ -21,13 +21,15 @@ from flowsight.llm.storage import arrow_column, shared
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 _V = r",?[ ]?(?:v|version )?"
-#: Label, keyword that the text must hold nearby, and pattern of the name. Names are matched in lower case.
+#: Label, keyword that must begin a word nearby ("gpl" begins "gplv3"), and pattern of the name. Names are matched
+#: in lower case.
 LICENSES = [
     ("mit", "mit", r"mit"),
     ("mit-0", "mit", r"mit-0|mit no attribution"),
     ("apache-1", "apache", rf"apache(?: software)?(?: license)?{_V}1(?:\.[01])?"),
     ("apache-2", "apache", rf"apache(?: software)?(?: license)?{_V}2(?:\.0)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd[- ]2[- ]clause|2[- ]clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", r"(?:bsd[- ]2[- ]clause|2[- ]clause bsd|simplified bsd)"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
     ("bsd-3-clause", "bsd", r"(?:bsd[- ]3[- ]clause|3[- ]clause bsd|new bsd|modified bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd[- ]4[- ]clause|4[- ]clause bsd|original bsd)"),
     ("bsd", "bsd", r"bsd"),
@@ -135,10 +137,9 @@ class Scanner:
         self.rules: dict[str, list[tuple[int, Signature]]] = {}
         for order, rule in enumerate(signatures()):
             self.rules.setdefault(rule.keyword, []).append((order, rule))
-        names = list(self.rules)
-        hashes = W.word_hashes(names, W.ALPHANUMERIC)
-        self.keywords = W.Lookup(hashes)
-        self.names = [names[i] for i in np.argsort(hashes)]
+        # Of keywords that begin alike, the longest stands first.
+        names = "|".join(sorted(self.rules, key=len, reverse=True))
+        self.keywords = re.compile(rf"(?<![a-z0-9])(?:{names})".encode(), re.IGNORECASE)
 
     def _places(self, text: W.Words) -> list[tuple[int, int, str]]:
         """Every (document, first word, label) at which a phrase's words stand consecutively."""
@@ -156,17 +157,17 @@ class Scanner:
     def _signed(self, text: W.Words, offsets: np.ndarray) -> dict[int, list[Signature]]:
         """Signatures that stay, by document; only the surroundings of keywords are searched."""
         finds: dict[int, dict[tuple, tuple]] = {}
-        at, key = self.keywords.find(text.hashes)
-        owner = np.searchsorted(text.firsts, at, "right") - 1
-        for word, name, doc in zip(at.tolist(), key.tolist(), owner.tolist()):
-            start = max(int(offsets[doc]), int(text.starts[word]) - AROUND)
-            end = min(int(offsets[doc + 1]), int(text.ends[word]) + AROUND)
-            # One character per byte keeps places comparable; line breaks count as spaces.
-            near = re.sub(r"\s", " ", text.data[start:end].tobytes().decode("latin-1").lower())
-            for order, rule in self.rules[self.names[name]]:
-                for m in rule.pattern.finditer(near):
-                    place = (start + m.start(), start + m.end(), order)
-                    finds.setdefault(doc, {})[place] = (*place, rule)
+        data = memoryview(text.data)
+        for doc, (begin, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+            for keyword in self.keywords.finditer(data[begin:stop]):
+                start = max(begin, begin + keyword.start() - AROUND)
+                end = min(stop, begin + keyword.end() + AROUND)
+                # One character per byte keeps places comparable; line breaks count as spaces.
+                near = re.sub(r"\s", " ", text.data[start:end].tobytes().decode("latin-1").lower())
+                for order, rule in self.rules[keyword[0].decode().lower()]:
+                    for m in rule.pattern.finditer(near):
+                        place = (start + m.start(), start + m.end(), order)
+                        finds.setdefault(doc, {})[place] = (*place, rule)
         return {doc: resolve(list(found.values())) for doc, found in finds.items()}
 
     def scan(self, column: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from flowsight.llm.components import connected_components
 from flowsight.llm.decontaminate import find_passages, without_passages
 from flowsight.llm.exact_copies import exact_copies
 from flowsight.llm.language_scores import score_language
-from flowsight.llm.licenses import scan_licenses
+from flowsight.llm.licenses import Scanner, resolve, scan_licenses, signatures
 from flowsight.llm.mixing import mix_sources, repeat_documents
 from flowsight.llm.repeated_lines import drop_repeated_lines
 from flowsight.llm.sharding import assign_shards
@@ -238,6 +238,33 @@ def test_licenses(spark):
     assert [(found[i].n_base, found[i].first_word, found[i].labels, found[i].score) for i in (4, 5, 7)] == [(0, None, "", 0)] * 3
 
 
+LICENSE_NAMES = """MIT; MIT-0; Apache 1.1; Apache License, Version 2.0; Apache2; FreeBSD; 2-clause BSD; BSD-3-Clause; original BSD; BSD
+GNU GPL 1; GNU General Public License v2; GNU GPL 3.0; GNU GPL; GPLv2; GPL2; GPL-2.0; GPLv3; GPL3
+GNU Lesser General Public License 2.1; GNU Lesser General Public License v3; GNU Lesser General Public License; LGPL; LGPLv3
+GNU Affero General Public License; AGPL; AGPLv3; GNU Free Documentation License; Mozilla Public License 1.1
+Mozilla Public License; MPLv2; MPL-2.0; Eclipse Public License 1.0; Eclipse Public License; CDDL; CDDL1.0
+Common Development and Distribution License; EUPL; EUPLv1.2; European Union Public Licence; Artistic License; ISC; zlib
+Boost Software License; Unlicense; WTFPL; SIL Open Font License; Open Database License; Python Software Foundation License
+CC0; CC-BY-NC-ND; CC-BY-NC-SA; CC-BY-NC; CC-BY-ND; CC-BY-SA; CC-BY 4.0; Creative Commons Attribution-NonCommercial-ShareAlike
+Creative Commons Attribution-NonCommercial; Creative Commons Attribution-ShareAlike; Creative Commons Attribution"""
+
+
+def test_every_license_signature_is_reached_by_its_keyword():
+    sentences = ["SPDX-License-Identifier: {}", "licensed under {}", "License: {}", "governed by the {}", "\u201c{} license\u201d"]
+    texts = [sentence.format(name) for name in LICENSE_NAMES.replace("\n", "; ").split("; ") for sentence in sentences]
+    texts += ["All rights reserved", "in the public domain", "Proprietary and confidential",
+              "Redistribution and use in source and binary forms are permitted",
+              "Permission is hereby granted, free of charge, to any person obtaining a copy",
+              "Permission to use, copy, modify, and/or distribute this software for any purpose"]
+    reached = set()
+    for text, found in zip(texts, Scanner({}).scan(pa.array(texts)).to_pylist()):
+        finds = [(m.start(), m.end(), order, rule) for order, rule in enumerate(signatures())
+                 for m in rule.pattern.finditer(text.lower())]
+        reached |= {order for _, _, order, _ in finds}
+        assert finds and found["labels"] == ",".join(sorted({rule.label for rule in resolve(finds)})), text
+    assert reached == set(range(len(signatures())))
+
+
 def test_url_rules_and_models(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     urls = [f"http://{random.choice(['blue', 'moon'])}{i}.example.net/en/{i}" for i in range(300)]
