@@ -15,9 +15,9 @@ class KeyFilter:
     def __init__(self, keys: DataFrame):
         bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
         words = keys.groupBy(F.shiftrightunsigned("key", 64 - _WORD_BITS).alias("word")).agg(
-            F.bit_or(bit).alias("bits")).toPandas()
+            F.bit_or(bit).alias("bits")).toArrow()
         self.bits = np.zeros(1 << _WORD_BITS, np.uint64)
-        self.bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         return self.bits[keys >> np.uint64(64 - _WORD_BITS)] >> (keys & np.uint64(63)) & np.uint64(1) == 1

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowsight.llm import language_scores
 from flowsight.llm import words as W
 from flowsight.llm.components import connected_components
 from flowsight.llm.decontaminate import find_passages, without_passages
@@ -294,6 +295,37 @@ def test_language_scores_prefer_the_target(spark):
     assert score_language(table(spark, []), target).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [0.0, 0.004, 2.0])
+def test_language_scores_know_every_word_seen_twice(spark, monkeypatch, frequent):
+    """Losses equal those of the plain formula, however many terms are looked up by a join."""
+    monkeypatch.setattr(language_scores, "FREQUENT_WORD", frequent)
+    monkeypatch.setattr(language_scores, "FREQUENT_PAIR", frequent)
+    pick = random.Random(80)
+    texts = [[VOCABULARY[int(pick.paretovariate(0.7)) % 900] for _ in range(pick.randint(1, 60))] for _ in range(120)]
+    rows = [(i, " ".join(text), "", "") for i, text in enumerate(texts)]
+    target = spark.createDataFrame([(i,) for i in range(0, 120, 3)], "doc_id bigint")
+    found = score_language(table(spark, rows + rows[:1]), target).collect()
+    assert sorted(r.doc_id for r in found) == [0, *range(120)]
+
+    texts.append(texts[0])
+    wanted = [text for i, text in enumerate(texts) if i % 3 == 0]
+    everywhere = Counter(w for text in texts for w in text)
+    pairs = Counter(p for text in texts for p in zip(text, text[1:]))
+    known = {w for w, n in everywhere.items() if n > 1}
+    size = sum(map(len, wanted))
+    for name, part, scale in (("background_loss", texts, size / everywhere.total()), ("target_loss", wanted, 1)):
+        words = Counter(w if w in known else None for text in part for w in text)
+        followed = Counter(p for text in part for p in zip(text, text[1:]) if pairs[p] > 1)
+        for r in found:
+            loss, last = 0, None
+            for w in texts[r.doc_id]:
+                chance = (words[w if w in known else None] * scale + 1) / (size + len(known) + 1)
+                before = words[last] * scale if last in known else 0
+                loss -= np.log((followed[last, w] * scale + 20 * chance) / (before + 20))
+                last = w
+            assert r[name] == pytest.approx(loss / r.n_words)
+
+
 def test_repeated_runs_of_lines_go_and_first_ones_stay(spark):
     run = [prose(20, 30 + i) for i in range(4)]
     rows = [(1, "\n".join(["start", *run, "end"]), "", ""), (2, "\n".join(["x", "", *run[:3], "mine"]), "", ""),
