@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsight.llm.decontaminate import find_passages
 from flowsight.llm.exact_copies import exact_copies
 from flowsight.llm.language_scores import score_language
 from flowsight.llm.licenses import scan_licenses
 from flowsight.llm.mixing import mix_sources
+from flowsight.llm.personal_data import KINDS, find_personal_data
 from flowsight.llm.repeated_lines import drop_repeated_lines
 from flowsight.llm.sharding import assign_shards
 from flowsight.llm.similar_documents import similar_documents
@@ -61,3 +63,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents like those that people labelled as good score low."""
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
     return score_language(read_table(spark, data_dir, "documents"), good)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document; a digest stands for the strict formats' places."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
