@@ -1,23 +1,23 @@
 """Training data preparation and tree classifiers on MLlib.
 
-Models are MLlib ``PipelineModel``s, so fitting aggregates split statistics
-across executors and scoring is a plain ``transform`` over any table.
+Forests are MLlib pipelines; boosted trees come from ``boosting``. Fitting aggregates
+split statistics across executors, and scoring is one narrow pass over any table.
 """
 
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsight.functions.ranking import hex_bucket, running_position
+from flowsight.operators.boosting import BoostedTrees, BoostingOptions, fit_boosted_trees
 
 # Every model feature is non-negative, so -1 marks "missing" without dropping rows.
 MISSING = -1.0
@@ -124,6 +124,10 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=[f"_x_{c}" for c in features], outputCol="features")
 
 
+def _feature_array(features: list[str]) -> Column:
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in features]).alias("features")
+
+
 def _indexed(df: DataFrame, classes: list[str], label: str) -> DataFrame:
     idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1
     return df.withColumn("_label_index", idx.cast("double"))
@@ -131,16 +135,13 @@ def _indexed(df: DataFrame, classes: list[str], label: str) -> DataFrame:
 
 @dataclass
 class FlowModel:
-    """A fitted classifier: one pipeline per class (boosted) or one for all (forest)."""
+    """A fitted classifier: boosted ``trees``, or a forest's MLlib pipeline."""
     kind: str
     classes: list[str]
     features: list[str]
     pipelines: list[PipelineModel]
     info: dict = field(default_factory=dict)
-
-    def probabilities(self, df: DataFrame) -> Column:
-        """Name of the array column holding class probabilities after ``predict``."""
-        return F.col("_probs")
+    trees: BoostedTrees | None = None
 
 
 def train_forest(train: DataFrame, features: list[str], preset: ForestPreset,
@@ -167,38 +168,26 @@ def train_forest(train: DataFrame, features: list[str], preset: ForestPreset,
 
 def train_boosted(train: DataFrame, features: list[str], preset: BoostPreset, classes: list[str],
                   label: str = "label", weight: str | None = None, validation: str = "is_validation",
-                  seed: int = 42) -> FlowModel:
-    """Multiclass boosting as one binary boosted-trees model per class.
+                  key: str = "flow_id", seed: int = 42) -> FlowModel:
+    """Multiclass boosted trees, of which each round adds one for each class.
 
-    MLlib's boosted trees are binary; each class gets its own model on a
-    one-against-rest target with early stopping on the ``validation`` rows
-    (carved from the training split), and their probabilities are
-    normalised to sum to 1. The class models are fitted concurrently.
+    The ``validation`` rows (carved from the training split) only judge the
+    rounds: training ends when ``preset.patience`` rounds in a row bring no new
+    least loss, and the trees up to the best round are kept. ``info`` has the
+    loss of every round. ``key`` tells rows apart when they are dealt to tasks.
     """
-    base = _indexed(train, classes, label)
-    if validation not in base.columns:
+    if validation not in train.columns:
         raise ValueError(f"training rows need a boolean {validation!r} column")
-
-    def fit_one(i: int):
-        target = base.withColumn("_target", (F.col("_label_index") == i).cast("double"))
-        params = dict(
-            featuresCol="features", labelCol="_target", maxIter=preset.rounds,
-            stepSize=preset.rate, maxDepth=preset.depth, subsamplingRate=preset.sample,
-            featureSubsetStrategy=str(preset.sample), maxBins=64, seed=seed,
-            validationIndicatorCol=validation, validationTol=0.001, predictionCol="_gbt_prediction",
-        )
-        if weight:
-            params["weightCol"] = weight
-        gbt = GBTClassifier(**params)
-        pipe = Pipeline(stages=[_fill_missing(features), _assembler(features), gbt])
-        return pipe.fit(target)
-
+    rows = _indexed(train, classes, label).select(
+        F.col(key).alias("key"), _feature_array(features), F.col("_label_index").alias("label"),
+        (F.col(weight) if weight else F.lit(1.0)).alias("weight"), F.col(validation).alias("aside"))
+    options = BoostingOptions(rounds=preset.rounds, rate=preset.rate, depth=preset.depth, sample=preset.sample,
+                              patience=preset.patience, seed=seed)
     started = time.time()
-    with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-        models = list(pool.map(fit_one, range(len(classes))))
-    rounds = [m.stages[-1].getNumTrees for m in models]
-    return FlowModel("boosted", classes, features, models,
-                     {"fit_seconds": time.time() - started, "best_rounds": rounds})
+    trees, losses = fit_boosted_trees(rows, len(classes), options)
+    best = len(trees.feature)
+    return FlowModel("boosted", classes, features, [], {"fit_seconds": time.time() - started, "best_rounds": [best] * len(classes),
+                                                        "validation_losses": losses}, trees)
 
 
 def predict(model: FlowModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -213,18 +202,9 @@ def predict(model: FlowModel, df: DataFrame, keep: list[str] | None = None) -> D
         probs = vector_to_array(F.col("probability"))
         scored = out.select(*keep, *[probs[i].alias(f"p_{c}") for i, c in enumerate(classes)])
     else:
-        # The class models run one after another over the same rows: a single narrow pass.
-        scored = df
-        for i, m in enumerate(model.pipelines):
-            before = scored.columns
-            scored = m.transform(scored)
-            scored = scored.withColumn(f"_q{i}", vector_to_array(F.col("probability"))[1])
-            scored = scored.select(*before, f"_q{i}")
-        total = None
-        for i in range(len(classes)):
-            total = F.col(f"_q{i}") if total is None else total + F.col(f"_q{i}")
-        scored = scored.select(*keep, *[(F.col(f"_q{i}") / total).alias(f"p_{c}")
-                                        for i, c in enumerate(classes)])
+        probs = F.col("_probs")
+        scored = df.withColumn("_probs", model.trees.probabilities(_feature_array(model.features)))
+        scored = scored.select(*keep, *[probs[i].alias(f"p_{c}") for i, c in enumerate(classes)])
     best = F.greatest(*[F.col(f"p_{c}") for c in classes])
     pick = None
     for c in reversed(classes):
@@ -234,12 +214,10 @@ def predict(model: FlowModel, df: DataFrame, keep: list[str] | None = None) -> D
 
 
 def feature_importance(model: FlowModel) -> list[tuple[str, float]]:
-    """Importance per feature (sums to 1); for boosted models the mean over class models."""
+    """Importance per feature; sums to 1."""
     n = len(model.features)
-    totals = [0.0] * n
-    for pipe in model.pipelines:
-        imp = pipe.stages[-1].featureImportances.toArray()
-        for i in range(n):
-            totals[i] += float(imp[i])
-    s = sum(totals)
-    return [(f, (v / s) if s > 0 else 1.0 / n) for f, v in zip(model.features, totals)]
+    if model.kind == "boosted":
+        return list(zip(model.features, model.trees.importance(n)))
+    found = model.pipelines[0].stages[-1].featureImportances.toArray()
+    s = float(found.sum())
+    return [(f, float(v) / s if s > 0 else 1.0 / n) for f, v in zip(model.features, found)]

@@ -1,8 +1,8 @@
 """Training, evaluation and deployment jobs over an exported flow table.
 
 Fitted models are stored under the session's shared folder, keyed by the
-input folder, so the scoring and reporting jobs reuse the model the
-training job produced instead of fitting again.
+input folder. Training jobs always train; scoring and reporting jobs reuse
+the newest model that one of them stored.
 """
 
 from __future__ import annotations
@@ -144,6 +144,13 @@ def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_report(_predictions(spark, data_dir, b), b.model.classes)
 
 
+def boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation loss after every round of training the boosted trees (preset 'behavioural'), and which round is kept."""
+    model = _bundle(spark, data_dir, "boosted", "behavioural", fit=True).model
+    rows = [(i, loss, i == model.info["best_rounds"][0]) for i, loss in enumerate(model.info["validation_losses"], 1)]
+    return spark.createDataFrame(rows, "round int, validation_loss double, best boolean")
+
+
 def predict_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction and class probabilities for every exported flow."""
     b = _bundle(spark, data_dir, "forest", "behavioural")
@@ -168,8 +175,8 @@ def _with_model(preds: DataFrame, name: str) -> DataFrame:
 
 def comparison(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     """Metrics per model of the forest/boosted comparison, and the models' facts."""
-    forest = _bundle(spark, data_dir, "forest", "behavioural")
-    boosted = _bundle(spark, data_dir, "boosted", "behavioural")
+    forest = _bundle(spark, data_dir, "forest", "behavioural", fit=True)
+    boosted = _bundle(spark, data_dir, "boosted", "behavioural", fit=True)
     preds = _with_model(_predictions(spark, data_dir, forest), "forest").unionByName(
         _with_model(_predictions(spark, data_dir, boosted), "boosted"))
     metrics = evaluate.model_metrics(preds, ("model",))
@@ -243,7 +250,7 @@ def deploy_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = None
     bundles = {}
     for cfg in DEPLOY_CONFIGS:
-        bundles[cfg] = _bundle(spark, data_dir, "boosted", cfg)
+        bundles[cfg] = _bundle(spark, data_dir, "boosted", cfg, fit=True)
         p = _with_model(_predictions(spark, data_dir, bundles[cfg]), cfg)
         preds = p if preds is None else preds.unionByName(p)
     preds = preds.withColumn("malicious_probability", F.col("p_malicious")).cache()
