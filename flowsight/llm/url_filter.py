@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.storage import lower_ascii, stored
+from flowsight.llm.storage import join_groups, lower_ascii, stored
 
 #: Longest context, in characters.
 ORDER = 4
 #: Weight of the shorter context's estimate, in observed characters.
 SMOOTHING = 2.0
-#: Character sequences rarer than this share of all are left to their shorter contexts; it bounds the model.
-RAREST = 1e-5
 _START = "\u0001"
+#: Marks a context in the model, which stands for all characters that never followed it.
+_UNSEEN = "\u0002"
 _ALPHABET = 256
 
 
@@ -41,48 +41,56 @@ def _sequences(sites: DataFrame) -> DataFrame:
                         ).withColumn("sequence", padded.substr(F.col("at"), F.lit(ORDER + 1))).drop("at")
 
 
-def _suffixes(rows: DataFrame) -> DataFrame:
-    """Every sequence with all its shorter contexts: the last 1 to ``ORDER`` + 1 characters."""
-    parts = F.array(*[F.right("sequence", F.lit(k + 1)) for k in range(ORDER + 1)])
-    return rows.withColumn("part", F.explode(parts)).drop("sequence")
+def _suffixes(sequence: Column) -> list[Column]:
+    """A sequence with all its shorter contexts: its last 1 to ``ORDER`` + 1 characters."""
+    return [F.right(sequence, F.lit(k + 1)) for k in range(ORDER + 1)]
 
 
 def train_model(examples: DataFrame) -> DataFrame:
     """Log-likelihood differences of character sequences between accepted and rejected sites.
 
     ``examples`` has ``site`` and ``accepted``. Each class gets a Markov model in which a context's counts are
-    smoothed with the estimate of the next shorter one. A row holds what the longer context adds to the
-    difference, so a site's difference is the sum over all sequences it contains that the model knows.
+    smoothed with the estimate of the next shorter one. ``adds`` is what the longer context adds to the difference:
+    for a context, marked at its end, if an unseen character follows; for a sequence, beyond what its context adds.
     """
     counts = _sequences(examples).groupBy("sequence").agg(
         F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
-    counts = _suffixes(counts).groupBy("part").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    counts = counts.withColumn("part", F.explode(F.array(*_suffixes(F.col("sequence"))))).groupBy("part").agg(
+        F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     counts = stored(counts.withColumn("size", F.length("part")), "url-counts")
-    total = counts.where("size = 1").agg(F.sum(F.col("yes") + F.col("no"))).first()[0] or 0
-    levels, shorter = None, None
+    model, shorter = None, None
     for size in range(1, ORDER + 2):
         level = counts.where(F.col("size") == size).withColumn("context", F.left("part", F.lit(size - 1)))
-        seen = level.groupBy("context").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
-        level = level.join(seen, "context").where(F.col("yes") + F.col("no") >= RAREST * total)
+        seen = level.groupBy("context").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no")).withColumn(
+            "unseen", F.log((F.col("all_no") + SMOOTHING) / (F.col("all_yes") + SMOOTHING)))
+        level = level.join(seen, "context")
         if shorter is None:
-            level = level.withColumns({"p_yes": F.lit(1 / _ALPHABET), "p_no": F.lit(1 / _ALPHABET), "known": F.lit(0.0)})
+            level = level.withColumns({"p_yes": F.lit(1 / _ALPHABET), "p_no": F.lit(1 / _ALPHABET)})
         else:
             level = level.withColumn("tail", F.right("part", F.lit(size - 1))).join(
-                shorter.select(F.col("part").alias("tail"), "p_yes", "p_no", "known"), "tail")
+                shorter.select(F.col("part").alias("tail"), "p_yes", "p_no"), "tail")
         smooth = lambda c: (F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"all_{c}") + SMOOTHING)
-        level = level.select("part", "known", smooth("yes").alias("p_yes"), smooth("no").alias("p_no"))
-        difference = F.log(F.col("p_yes") / F.col("p_no"))
-        shorter = stored(level.select("part", "p_yes", "p_no", difference.alias("known"),
-                                      (difference - F.col("known")).alias("adds")), "url-model")
-        levels = shorter if levels is None else levels.unionByName(shorter)
-    return levels.select("part", "adds")
+        adds = F.log(smooth("yes") / smooth("no")) - F.log(F.col("p_yes") / F.col("p_no")) - F.col("unseen")
+        shorter = stored(level.select("part", smooth("yes").alias("p_yes"), smooth("no").alias("p_no"), adds.alias("adds")), "url-model")
+        rows = shorter.select("part", "adds").unionByName(
+            seen.select(F.concat("context", F.lit(_UNSEEN)).alias("part"), F.col("unseen").alias("adds")))
+        model = rows if model is None else model.unionByName(rows)
+    return model
 
 
 def score_sites(sites: DataFrame, model: DataFrame) -> DataFrame:
-    """Log-likelihood difference per character of every ``site``; sites are distinct."""
-    # RAREST keeps the model below (ORDER + 1) / RAREST rows whatever the input.
-    parts = _suffixes(_sequences(sites)).join(F.broadcast(model), "part")
-    return parts.groupBy("site").agg(F.sum("adds").alias("sum")).select(
+    """Log-likelihood difference per character of every ``site``; sites are distinct.
+
+    Each distinct sequence is looked up in the model once, however many sites share it.
+    """
+    places = _sequences(sites)
+    sequences = stored(places.groupBy("sequence").agg(F.count("*").alias("n")), "url-sequences")
+    contexts = [F.concat(F.left(part, F.length(part) - 1), F.lit(_UNSEEN)) for part in _suffixes(F.col("sequence"))]
+    parts = sequences.withColumn("part", F.explode(F.array(*_suffixes(F.col("sequence")), *contexts)))
+    values = parts.join(model, "part", "left").groupBy("sequence").agg(
+        F.first("n").alias("n"), F.sum(F.coalesce("adds", F.lit(0.0))).alias("difference"))
+    found = join_groups(places, stored(values, "url-values"), ["sequence"], "n")
+    return found.groupBy("site").agg(F.sum("difference").alias("sum")).select(
         "site", (F.col("sum") / F.length("site")).alias("score"))
 
 
