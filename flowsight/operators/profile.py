@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -190,40 +192,54 @@ def shape_flags(described: DataFrame, skew: float = 2.0, kurt: float = 5.0) -> D
     )
 
 
+def _pair_sums(columns: list[str], means: list[float]):
+    """Sums of one task's rows for every ordered pair of columns, over rows where both are present."""
+    k = len(columns)
+    pairs = {"a": np.repeat(np.arange(k), k), "b": np.tile(np.arange(k), k)}
+
+    def run(batches):
+        sums, low, high = np.zeros((4, k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            values = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) for c in columns], axis=1)
+            there = ~np.isnan(values)
+            shifted, present = np.where(there, values - means, 0.0), there.astype(np.float64)
+            sums += [present.T @ present, shifted.T @ present, (shifted ** 2).T @ present, shifted.T @ shifted]
+            for j in range(k):
+                joint = values[there[:, j]]
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(joint, axis=0, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(joint, axis=0, initial=-np.inf))
+        parts = dict(zip(("n", "sum", "squares", "products"), sums)) | {"low": low, "high": high}
+        yield pa.RecordBatch.from_pydict(pairs | {name: part.ravel() for name, part in parts.items()})
+
+    return run
+
+
 def feature_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are present, in two passes.
 
-    The first pass takes each column's mean; the second sums, per pair and
-    over the rows where both are present, the counts, sums, squares and
-    cross products of the values shifted by those means. Shifting keeps the
-    sums small, so the pairwise moments stay accurate with plain sums, which
-    combine map-side. The per-pair sums (six numbers per pair) are turned
-    into r on the driver. r is NULL when a pair has fewer than two joint
-    rows or either column is constant over them.
+    The first pass takes each column's mean. In the second every task adds up
+    matrices of counts, sums, squares and cross products of the values shifted
+    by those means, which keeps the sums small and so the moments accurate;
+    Spark adds the tasks' matrices. r is NULL when a pair has fewer than two
+    joint rows or either column is constant over them. NaN counts as missing.
     """
-    x = {c: F.col(c).cast("double") for c in cols}
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs = []
-    for i, j in pairs:
-        both = x[cols[i]].isNotNull() & x[cols[j]].isNotNull()
-        a, b = F.when(both, x[cols[i]]), F.when(both, x[cols[j]])
-        aggs += [(F.min(a) < F.max(a)).alias(f"varies_a_{i}_{j}"), (F.min(b) < F.max(b)).alias(f"varies_b_{i}_{j}")]
-        if i != j:
-            aggs += [F.covar_pop(a, b).alias(f"covariance_{i}_{j}"),
-                     (F.stddev_pop(a) * F.stddev_pop(b)).alias(f"deviations_{i}_{j}")]
-    row = df.agg(*aggs).first()
+    rows = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    means = [m or 0.0 for m in rows.agg(*[F.avg(c) for c in cols]).first()]
+    sums = rows.mapInArrow(_pair_sums(cols, means), "a long, b long, n double, sum double, squares double, products double, low double, high double")
+    found = sums.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sum", "squares", "products")], F.min("low").alias("low"),
+                                       F.max("high").alias("high")).collect()
+    of = {(r["a"], r["b"]): r for r in found}
 
     def r(i, j):
-        if not row[f"varies_a_{i}_{j}"] or not row[f"varies_b_{i}_{j}"]:
+        x, y = of.get((i, j)), of.get((j, i))
+        if x is None or not x["low"] < x["high"] or not y["low"] < y["high"]:
             return None
-        return 1.0 if i == j else max(-1.0, min(1.0, row[f"covariance_{i}_{j}"] / row[f"deviations_{i}_{j}"]))
+        if i == j:
+            return 1.0
+        spread = (x["squares"] - x["sum"] ** 2 / x["n"]) * (y["squares"] - y["sum"] ** 2 / x["n"])
+        return max(-1.0, min(1.0, (x["products"] - x["sum"] * y["sum"] / x["n"]) / spread ** 0.5))
 
-    out = []
-    for i, j in pairs:
-        value = r(i, j)
-        out.append((cols[i], cols[j], value))
-        if i != j:
-            out.append((cols[j], cols[i], value))
+    out = [(a, b, r(i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)]
     return df.sparkSession.createDataFrame(out, "feature_a string, feature_b string, r double")
 
 

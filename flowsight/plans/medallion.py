@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.operators import features, reports, sessions
+from flowsight.operators import features, labels, reports, sessions, tcp_state
+from flowsight.plans import ingest
 from flowsight.runtime import job_dir, shared_dir
 from flowsight.schemas import PACKETS
 from flowsight.sources import bronze, captures, csv_export, tables
@@ -110,6 +111,24 @@ def packets_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layer(spark, f"{run}/label_summary", lambda: None).orderBy("severity_rank", "label")
 
 
+def captures_to_gold(spark: SparkSession, folders: list[str], out_dir: str, file_id: Column | None = None) -> DataFrame:
+    """Capture files of storage folders to labelled flows, past any file that does not decode.
+
+    The .pcap files directly in ``folders`` are decoded, their connections resolved, and all layers stored under
+    ``out_dir``, next to the ingest report and its counts. ``file_id`` is an expression over ``file_name`` for captures
+    that carry an id in their name; without it ids follow from paths. Returns every session's features, label and rule.
+    """
+    files = captures.read_capture_folder(spark, folders)
+    if file_id is not None:
+        files = files.withColumn("file_id", file_id)
+    ingest.ingest_files(spark, files, out_dir, folders=None)
+    frames = tcp_state.resolve_tcp_state(ingest.stored_frames(spark, f"{out_dir}/decoded"))
+    silver = run_layers(spark, frames, out_dir)["silver"]
+    rule = F.struct(labels.label_expr().alias("label"), labels.rule_id_expr().alias("rule_id"))
+    return features.flow_features_gold(silver.withColumn("_carry", rule)).select(
+        *features.GOLD_FEATURES_WITH_KEY, "_carry.label", "_carry.rule_id")
+
+
 def load_bronze(spark: SparkSession, table: str, packets: DataFrame, files: DataFrame, csv_lines: DataFrame,
                 run: int | None = None) -> None:
     """Append every packet source to the bronze table: packets, captures decoded from their bytes, CSV exports.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowsight.operators import evaluate, ml, scoring
+from flowsight.operators import evaluate, features, ml, scoring, sessions
 from flowsight.runtime import shared_dir
 from flowsight.storage import committed_attempts, fingerprint
 from flowsight.schemas import BEHAVIOURAL_FEATURES, FEATURE_PRESETS, LEAKING_FEATURES
@@ -294,6 +294,18 @@ def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_flows(deployed_bundle(spark, data_dir), tables.flow_features(spark, data_dir))
 
 
+def score_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every capture file's risk level and recommended action, by the deployed bundle, from sessions of that file alone.
+
+    Files without addressed frames have no sessions: their counts are 0 and their other columns NULL.
+    """
+    packets = tables.packets(spark, data_dir)
+    flows = features.flow_features_gold(sessions.sessionize(packets, by=("file_id",)).withColumn("_carry", F.col("file_id")))
+    scored = scoring.score_groups(deployed_bundle(spark, data_dir), flows.withColumnRenamed("_carry", "file_id"), "file_id")
+    counts = [name for name, kind in scored.dtypes if kind == "bigint" and name != "file_id"]
+    return packets.select("file_id").distinct().join(scored, "file_id", "left").fillna(0, counts)
+
+
 def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the deployed bundle, reload it in a new session, and compare its scores."""
     bundle = deployed_bundle(spark, data_dir)
