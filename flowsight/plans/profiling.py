@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.operators import profile, reports
-from flowsight.operators.features import labelled_gold, select_features
+from flowsight.operators.drift import week_of, weekly_drift
+from flowsight.operators.features import flow_features_gold, labelled_gold, select_features
 from flowsight.operators.sessions import sessionize
 from flowsight.runtime import job_dir
-from flowsight.schemas import GOLD_FEATURES, LEAKING_FEATURES, PROFILE_FEATURES
+from flowsight.schemas import BEHAVIOURAL_FEATURES, GOLD_FEATURES, LEAKING_FEATURES, PROFILE_FEATURES
 from flowsight.sources import tables
 from flowsight.sources.csv_export import export_and_read_features
 
@@ -215,3 +216,12 @@ def gold_feature_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     from flowsight.plans.flows import reduced_gold
 
     return profile.describe_features(reduced_gold(spark, data_dir), COLS)
+
+
+def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's flows have moved from all earlier traffic, per model feature; flows without a valid start are left out."""
+    started = sessionize(tables.packets(spark, data_dir)).where("start_time > 0").withColumn("_carry", week_of(F.col("start_time")))
+    flows = flow_features_gold(started).select(F.col("_carry").alias("week"), *[F.col(c).cast("double").alias(c) for c in BEHAVIOURAL_FEATURES])
+    path = f"{job_dir(spark, 'weekly_feature_drift')}/flows"
+    flows.write.mode("errorifexists").parquet(path)
+    return weekly_drift(spark.read.schema(flows.schema).parquet(path), BEHAVIOURAL_FEATURES)

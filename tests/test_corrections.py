@@ -45,7 +45,7 @@ def test_every_run_builds_its_layers_anew_and_a_stopped_one_goes_on(spark, tmp_p
 
 def test_text_survives_the_feature_csv(spark, tmp_path):
     from pyspark.sql import types as T
-    rows = [(" outer ", 1.5), ('say "x", y', 2.0), ("two\nlines", None)]
+    rows = [(" outer ", 1.5), ('say "x", y', 2.0), ("two\nlines", None), ("", 3.0), (None, 4.0)]
     schema = T.StructType([T.StructField("flow_id", T.StringType()), T.StructField("duration", T.DoubleType())])
     csv_export.write_features_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/csv")
     assert set(map(tuple, csv_export.read_features_csv(spark, f"{tmp_path}/csv", schema).collect())) == set(rows)
