@@ -9,6 +9,8 @@ occurrence of a window is deleted.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,15 +22,20 @@ from flowsight.llm.storage import shared, stored
 
 _LINES = np.ones(256, dtype=bool)
 _LINES[[0x0A, 0x0D]] = False
+_LINE_END = re.compile("(\r\n|\r|\n)")
+_SPACE = " \t\n\v\f\r"
 
 
 def _windows(part: pa.Array, least_words: int):
     """For each window of a column: text, first and last line, fingerprint, its place and the hash of all lines.
 
-    Lines are numbered without blank ones, within their text; places count through the whole column.
+    Lines are numbered without those that have no words, within their text; places count through the whole column.
     """
     lines = W.split_words(part, _LINES)
     starts = W.split_words(part).starts
+    filled = np.searchsorted(starts, lines.ends) > np.searchsorted(starts, lines.starts)
+    lines = W.Words(lines.hashes[filled], lines.starts[filled], lines.ends[filled],
+                    np.concatenate([[0], np.cumsum(filled)])[lines.firsts], lines.data)
     words = np.concatenate([[0], np.searchsorted(starts, lines.ends)])
     owner = np.repeat(np.arange(len(part)), np.diff(lines.firsts))
     end = np.searchsorted(words, words[:-1] + least_words)  # one past the last line
@@ -83,20 +90,23 @@ def _met_windows(least_words: int, met):
 
 
 def _without(texts: pa.Array, runs: pa.Array) -> pa.Array:
-    """Texts without the lines of their runs; the other lines, blank ones too, stay as they are."""
+    """Texts without the lines of their runs; other lines, those without words too, keep their text and their ends."""
     out = []
     for text, own in zip(texts.to_pylist(), runs.to_pylist()):
         if not own:
             out.append(text)
             continue
-        lines = text.replace("\r", "\n").split("\n")
-        number = np.cumsum([bool(line) for line in lines]) - 1
+        parts = _LINE_END.split(text)
+        lines, ends = parts[::2], ["", *parts[1::2]]
+        filled = [bool(line.strip(_SPACE)) for line in lines]
+        number = np.cumsum(filled) - 1
         gone = np.zeros(len(lines) + 1, np.int64)
         for run in own:
             gone[run["first"]] += 1
             gone[run["last"] + 1] -= 1
         gone = np.cumsum(gone) > 0
-        out.append("\n".join(line for line, n in zip(lines, number) if not (line and gone[n])))
+        stay = [i for i, n in enumerate(number) if not (filled[i] and gone[n])]
+        out.append("".join(lines[i] if i == stay[0] else ends[i] + lines[i] for i in stay))
     return pa.array(out, pa.string())
 
 
@@ -104,11 +114,11 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Delete runs of lines of at least ``least_words`` words that also stand earlier, and keep the first ones.
 
     Earlier means in a document with a smaller ``doc_id`` (null is smallest) or further up in the same one.
-    Lines are equal when their characters are, with A-Z taken as lower-case; blank lines are passed over. Shorter
+    Lines are equal when their characters are, with A-Z taken as lower-case; lines without words are passed over. Shorter
     repeats stay. Rows equal in id and text count as one document. Null and empty texts are returned as they are.
 
     Returns one row per document: ``doc_id``, ``text`` without the repeated runs, ``removed_lines``, and
-    ``removed``, the runs' first and last lines, numbered from 0 without blank lines.
+    ``removed``, the runs' first and last lines, numbered from 0 without lines that have no words.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     places = rows.select("text").mapInArrow(_fingerprints(least_words), "key bigint, places bigint")
