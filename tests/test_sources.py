@@ -174,3 +174,28 @@ def test_ingest_from_a_storage_folder_passes_a_bad_file(spark, tmp_path):
     assert frames.count() == len(handshake())
     assert {(r["file_name"], r["ok"]) for r in report.collect()} == {("good.pcap", True), ("broken.pcap", False)}
     assert tuple(spark.read.parquet(str(tmp_path / "out/ingest_counts")).first()) == (1, 1, len(handshake()))
+
+
+def test_large_captures_are_decoded_in_ranges(spark, tmp_path):
+    whole = pcap(handshake() * 40)
+    (tmp_path / "1 ü.pcap").write_bytes(whole)
+    (tmp_path / "2.pcap").write_bytes(whole[:-1])
+    (tmp_path / "3.pcap").write_bytes(pcap([]))
+    files = captures.captures_with_content(captures.read_capture_folder(spark, [str(tmp_path)]), None)
+    # Each range holds a few records; a file that is cut short gives none of its frames.
+    split, at_once = (captures.decode_with_status(files, size).drop("is_status").collect() for size in (300, 1 << 20))
+    assert len(split) == 200 + 3 and sorted(map(str, split)) == sorted(map(str, at_once))
+    # A stored file larger than a range is never read as a whole.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        assert captures.frames_of(captures.decode_with_status(files, 900)).count() == 200
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+def test_frames_are_counted_without_decoding(spark):
+    rows = [(1, bytearray(pcap(handshake()))), (2, bytearray(pcap(handshake())[:-1])), (3, bytearray()), (4, bytearray(b"x" * 30))]
+    files = spark.createDataFrame(rows, "file_id bigint, content binary")
+    status = captures.decode_with_status(files).where("is_status")
+    counted = captures.count_frames(files)
+    assert sorted(counted.collect()) == sorted(status.select(*counted.columns).collect())
