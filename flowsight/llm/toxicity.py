@@ -1,10 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers read the words of a clause from left to right. One marks insults and threats with their
-weights; the others raise or lower that weight: a target ("you") near it raises it, a negation shortly
-before it and reported speech ("said") earlier in the clause lower it. Composed, they give every clause one
-weight, and a document is scored by its clauses, not by single words. Insults of any language are learned
-from labelled documents, whole words and word beginnings alike.
+Five transducers read the words of a clause in turn, each what the one before it gives. The target's marks insults
+and threats that are aimed at somebody; the insult's and the threat's weigh them, and a threat without a target
+weighs nothing; a negation shortly before, and reported speech ("said") earlier in the clause, lower the weight.
+They are composed into one machine, which gives every clause one weight, and a document is scored by its clauses,
+not by single words. Insults of any language are learned from labelled documents, whole words and word beginnings
+alike.
 """
 
 from __future__ import annotations
@@ -30,10 +31,13 @@ NEGATIONS = """not no never isn aren wasn don cannot nicht kein keine nie ne pas
 REPORTS = """said says wrote claimed called quoted reported sagte schrieb behauptete nannte dit écrit
 prétendu appelé dijo escribió afirmó llamó""".split()
 
-#: How a weight changes near a target, after a negation, and in reported speech.
-TARGETED, NEGATED, REPORTED = 1.5, 0.3, 0.5
+#: What an aimed insult and an aimed threat weigh, and how negation and reported speech change that.
+INSULTED, THREATENED, NEGATED, REPORTED = 1.5, 2.5, 0.3, 0.5
 #: Words over which a target or a negation reaches.
 REACH = 4
+#: What the transducers read and write: kinds of words.
+OTHER, TARGET, NEGATION, REPORT, INSULT, THREAT, AIMED_INSULT, AIMED_THREAT = range(8)
+TOXIC = (INSULT, THREAT, AIMED_INSULT, AIMED_THREAT)
 #: Bytes of the word beginnings that are learned beside whole words.
 STEMS = (5, 7)
 #: End a clause.
@@ -55,18 +59,90 @@ def _stem_hashes(words: W.Words, size: int) -> np.ndarray:
     return out
 
 
-def _nearest(marked: np.ndarray, forward: bool) -> np.ndarray:
-    """For every word, how many words away the nearest marked one lies before it (or after it)."""
-    if not forward:
-        return _nearest(marked[::-1], True)[::-1]
-    at = np.arange(len(marked))
-    last = np.maximum.accumulate(np.where(marked, at, -(1 << 40)))
-    return at - last
+@dataclass(frozen=True)
+class Transducer:
+    """Arcs by state and kind of word: the next state, the kind that is written, and the arc's weight.
+
+    State 0 is where a clause begins. Weights along the machines of a composition are multiplied.
+    """
+
+    next: np.ndarray
+    writes: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def with_states(cls, count: int) -> Transducer:
+        """States that lead to themselves and write what they read, with weight 1."""
+        return cls(np.repeat(np.arange(count)[:, None], 8, axis=1), np.tile(np.arange(8), (count, 1)), np.ones((count, 8)))
+
+    def then(self, other: Transducer) -> Transducer:
+        """The machine that hands every word this one writes to ``other``."""
+        mine, its = np.divmod(np.arange(len(self.next) * len(other.next)), len(other.next))
+        between = self.writes[mine]
+        its = its[:, None]
+        return Transducer(self.next[mine] * len(other.next) + other.next[its, between], other.writes[its, between],
+                          self.weights[mine] * other.weights[its, between])
+
+    def run(self, kinds: np.ndarray, clauses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read all clauses, which are numbered from 0 in order, side by side; gives what is written and the weights."""
+        lengths = np.bincount(clauses)
+        order = np.argsort(-lengths, kind="stable")
+        starts, left = (np.cumsum(lengths) - lengths)[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+        state, written, weights = np.zeros(len(order), np.int64), kinds.copy(), np.ones(len(kinds))
+        for step, active in enumerate(left.tolist()):
+            at, now = starts[:active] + step, state[:active]
+            read = kinds[at]
+            written[at], weights[at] = self.writes[now, read], self.weights[now, read]
+            state[:active] = self.next[now, read]
+        return written, weights
+
+
+def _after(kind: int) -> Transducer:
+    """Its state tells for how many more words a word of ``kind`` reaches."""
+    machine = Transducer.with_states(REACH + 1)
+    machine.next[:] = np.maximum(np.arange(REACH + 1) - 1, 0)[:, None]
+    machine.next[:, kind] = REACH
+    return machine
+
+
+def _target() -> Transducer:
+    machine = _after(TARGET)
+    machine.writes[1:, INSULT], machine.writes[1:, THREAT] = AIMED_INSULT, AIMED_THREAT
+    return machine
+
+
+def _insult() -> Transducer:
+    machine = Transducer.with_states(1)
+    machine.weights[:, AIMED_INSULT] = INSULTED
+    return machine
+
+
+def _threat() -> Transducer:
+    machine = Transducer.with_states(1)
+    machine.weights[:, THREAT], machine.weights[:, AIMED_THREAT] = 0, THREATENED
+    return machine
+
+
+def _negation() -> Transducer:
+    machine = _after(NEGATION)
+    machine.weights[1:, TOXIC] = NEGATED
+    return machine
+
+
+def _reported() -> Transducer:
+    machine = Transducer.with_states(2)
+    machine.next[0, REPORT] = 1
+    machine.weights[1, TOXIC] = REPORTED
+    return machine
+
+
+#: A target may also follow: its transducer first reads clauses from their end.
+BACKWARD, FORWARD = _target(), _target().then(_insult()).then(_threat()).then(_negation()).then(_reported())
 
 
 @dataclass
 class Grammar:
-    """Lexicon of the transducers; ``score`` turns a column of texts into clause weights per document."""
+    """The transducers' lexicon; ``score`` turns a column of texts into a score per document."""
 
     insults: dict[int, float]
     line: tuple[float, float, float] = (-2.0, 1.0, 1.0)
@@ -75,7 +151,8 @@ class Grammar:
         weights = {int(h): _BUILT_IN for h in W.word_hashes(INSULTS + THREATS, W.ALPHANUMERIC)} | self.insults
         self.strong = W.Lookup(np.array(list(weights), dtype=np.uint64))
         self.weights = np.array([weights[int(k)] for k in self.strong.keys])
-        self.helpers = [W.Lookup(W.word_hashes(x, W.ALPHANUMERIC)) for x in (TARGETS, NEGATIONS, REPORTS)]
+        self.kinds = [(kind, W.Lookup(W.word_hashes(x, W.ALPHANUMERIC))) for kind, x in (
+            (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS))]
 
     def _strengths(self, text: W.Words) -> np.ndarray:
         out = np.zeros(len(text.hashes))
@@ -85,33 +162,30 @@ class Grammar:
         return out
 
     def _clause_weights(self, text: W.Words) -> tuple[np.ndarray, np.ndarray]:
-        """Clauses that say something toxic: the document of each, and its weight."""
+        """Clauses that hold an insult or a threat: the document of each, and its weight."""
         strength = self._strengths(text)
-        at = np.flatnonzero(strength)
-        if not len(at):
-            return at, strength[at]
-        owner = np.searchsorted(text.firsts, at, "right") - 1
+        if not strength.any():
+            return np.empty(0, np.int64), np.empty(0)
+        kinds = np.where(strength > 0, INSULT, OTHER)
+        for kind, words in self.kinds:
+            kinds[words.find(text.hashes)[0]] = kind
         # Clauses are numbered by the marks before each word; documents part them as well.
         ends = np.cumsum(_ENDS[text.data])
-        clause = ends[text.starts] + np.searchsorted(text.firsts, np.arange(len(text.hashes)), "right")
-        fresh = np.concatenate([[True], clause[1:] != clause[:-1]])
-        into = np.arange(len(clause)) - np.maximum.accumulate(np.where(fresh, np.arange(len(clause)), 0))
-        last = np.concatenate([fresh[1:], [True]])
-        left = _nearest(last, False)
-        marks = []
-        for helper in self.helpers:
-            marked = np.zeros(len(text.hashes), dtype=bool)
-            marked[helper.find(text.hashes)[0]] = True
-            marks.append(marked)
-        target, negation, report = marks
-        near = (_nearest(target, True)[at] <= np.minimum(into[at], REACH)) | (
-            _nearest(target, False)[at] <= np.minimum(left[at], REACH))
-        denied = _nearest(negation, True)[at] <= np.minimum(into[at], REACH)
-        told = _nearest(report, True)[at] <= into[at]
-        weight = strength[at] * np.where(near, TARGETED, 1) * np.where(denied, NEGATED, 1) * np.where(
-            told, REPORTED, 1)
-        _, first, group = np.unique(clause[at], return_index=True, return_inverse=True)
-        return owner[first], np.bincount(group, weight)
+        owner = np.repeat(np.arange(len(text.firsts) - 1), np.diff(text.firsts))
+        mark = ends[text.starts] + owner
+        clause = np.cumsum(np.concatenate([[False], mark[1:] != mark[:-1]]))
+        toxic = np.zeros(clause[-1] + 1, dtype=bool)
+        toxic[clause[(kinds == INSULT) | (kinds == THREAT)]] = True
+        # No state changes any more after as many other words as a word can reach, so longer runs are cut to these.
+        at = np.arange(len(kinds))
+        known = np.maximum.accumulate(np.where((kinds != OTHER) | np.concatenate([[True], clause[1:] != clause[:-1]]), at, 0))
+        kept = np.flatnonzero(toxic[clause] & (at - known <= REACH))
+        if not len(kept):
+            return np.empty(0, np.int64), np.empty(0)
+        _, first, group = np.unique(clause[kept], return_index=True, return_inverse=True)
+        aimed, _ = BACKWARD.run(kinds[kept][::-1], group[-1] - group[::-1])
+        _, weight = FORWARD.run(aimed[::-1], group)
+        return owner[kept][first], np.bincount(group, weight * strength[kept])
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Weight of all clauses and of the strongest one, on a log scale, per document."""
@@ -149,16 +223,25 @@ def _terms(batches):
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> tuple[float, ...]:
-    """Logistic regression by Newton steps; the ridge keeps it finite where the classes part cleanly."""
-    x = np.concatenate([np.ones((len(features), 1)), features], axis=1)
-    line = np.zeros(x.shape[1])
-    penalty = ridge * len(x) * np.diag([1e-3, *[1e-2] * features.shape[1]])
-    for _ in range(40):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        slope = x.T @ (labels - p) - penalty @ line
-        curve = (x * (p * (1 - p))[:, None]).T @ x + penalty + 1e-9 * np.eye(len(line))
-        line = line + np.clip(np.linalg.solve(curve, slope), -3, 3)
-    return tuple(line.tolist())
+    """Logistic regression by Newton steps, without negative slopes: a heavier clause never lowers a score.
+
+    The ridge keeps it finite where the classes part cleanly.
+    """
+    line = np.zeros(features.shape[1] + 1)
+    used = np.arange(len(line))
+    while True:
+        x = np.concatenate([np.ones((len(features), 1)), features], axis=1)[:, used]
+        own = np.zeros(len(used))
+        penalty = ridge * len(x) * np.diag([1e-3, *[1e-2] * (len(used) - 1)])
+        for _ in range(40):
+            p = 1 / (1 + np.exp(-np.clip(x @ own, -30, 30)))
+            slope = x.T @ (labels - p) - penalty @ own
+            curve = (x * (p * (1 - p))[:, None]).T @ x + penalty + 1e-9 * np.eye(len(own))
+            own = own + np.clip(np.linalg.solve(curve, slope), -3, 3)
+        if (own[1:] >= 0).all():
+            line[used] = own
+            return tuple(line.tolist())
+        used = np.delete(used, 1 + np.argmin(own[1:]))
 
 
 def held_out(doc_id) -> F.Column:
