@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm import words as W
-from flowsight.llm.storage import arrow_column, shared
+from flowsight.llm.storage import arrow_column, shared, stored
 
 #: Word positions that must agree; the gaps may hold any words.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 3, 5, 8), (0, 1, 4, 5, 7))
 #: Words of benchmark text that one pass over the documents looks for; a larger benchmark takes more passes.
 BLOCK_WORDS = 4_000_000
+#: All words of items shorter than this must agree.
+INEXACT_FROM = 9
 
 HITS = "array<struct<item_id:bigint,first_word:bigint,n_words:bigint,n_same:bigint>>"
 
@@ -99,7 +101,7 @@ class PassageIndex:
         low, high = max(start, begun), min(start + len(own), int(text.firsts[doc + 1]))
         same = text.hashes[low:high] == own[low - start:high - start]
         least = min(self.least_words, len(own))
-        if same.sum() < least * self.least_same - 1e-6:
+        if same.sum() < (least * self.least_same - 1e-6 if len(own) >= INEXACT_FROM else len(own)):
             return None
         first, end = self._stretch(same)
         if end - first < least:
@@ -107,25 +109,31 @@ class PassageIndex:
         return int(self.item_ids[item]), low + first - begun, end - first, int(same[first:end].sum())
 
 
-def _indexes(benchmark: DataFrame, least_words: int, least_same: float, shortest: int):
+def _searches(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_words: int = 13, least_same: float = 0.8,
+              shortest: int = len(MASKS[0])):
+    """A column of found passages for every block of the benchmark, and a function that ends its use.
+
+    Only one block's index exists at a time. The function stores the rows that were made with the column, before it
+    frees the index; with a single block it leaves them as they are.
+    """
     items = benchmark.select("item_id", "text").where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     items = items.withColumn("words", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).where(
         F.col("words") >= shortest)
     blocks = math.ceil((items.agg(F.sum("words")).first()[0] or 0) / BLOCK_WORDS)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        if rows:
-            yield PassageIndex([r.item_id for r in rows], [r.text for r in rows], least_words, least_same)
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
+        if not rows:
+            continue
+        held = shared(docs, PassageIndex([r.item_id for r in rows], [r.text for r in rows], least_words, least_same))
 
+        def close(found: DataFrame, held=held) -> DataFrame:
+            if blocks == 1:
+                return found
+            found = stored(found, "benchmark-block")
+            held.release()
+            return found
 
-def passage_columns(benchmark: DataFrame, text: str = "text", least_words: int = 13, least_same: float = 0.8,
-                    shortest: int = 9) -> list:
-    """One column of found benchmark passages for every block of the benchmark (see :func:`find_passages`)."""
-    columns = []
-    for index in _indexes(benchmark, least_words, least_same, shortest):
-        held = shared(benchmark, index)
-        columns.append(arrow_column(lambda column, held=held: held().search(column), HITS, text))
-    return columns
+        yield arrow_column(lambda column, held=held: held().search(column), HITS, text), close
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -134,24 +142,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     Fixed masks ignore some word positions, so a passage is met as long as one mask falls between its
     replaced words. Around each meeting the item is laid over the document, and counts as found when a
     stretch of at least ``least_words`` words (or the whole item, if shorter) agrees in ``least_same`` of
-    them. Words are split at white space and A-Z count as lower-case. Items of fewer than ``shortest``
-    words, null items and null texts are never found.
+    them; of items with fewer than nine words all must agree. Words are split at white space and A-Z count
+    as lower-case. Items of fewer than ``shortest`` words, which are everyday phrases, null items and null
+    texts are never found. Texts that share an ``item_id`` are one item, found once where most words agree.
 
     Returns a row for each document and item: ``doc_id``, ``item_id``, ``first_word`` in the document,
     ``n_words`` of the stretch and ``n_same``, those that agree.
     """
-    rows = None
-    for column in passage_columns(benchmark, **options):
-        found = docs.select("doc_id", F.explode(column).alias("hit")).select("doc_id", "hit.*")
-        rows = found if rows is None else rows.unionByName(found)
-    if rows is None:
-        rows = docs.limit(0).select("doc_id", F.explode(F.lit(None).cast(HITS)).alias("hit")).select(
-            "doc_id", "hit.*")
+    rows = docs.limit(0).select("doc_id", F.explode(F.lit(None).cast(HITS)).alias("hit")).select("doc_id", "hit.*")
+    for number, (column, close) in enumerate(_searches(docs, benchmark, **options)):
+        found = close(docs.select("doc_id", F.explode(column).alias("hit")).select("doc_id", "hit.*"))
+        rows = rows.unionByName(found) if number else found
     return rows
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark passage, unchanged."""
-    for column in passage_columns(benchmark, **options):
-        docs = docs.where(F.size(F.coalesce(column, F.array().cast(HITS))) == 0)
+    for column, close in _searches(docs, benchmark, **options):
+        docs = close(docs.where(F.size(F.coalesce(column, F.array().cast(HITS))) == 0))
     return docs

@@ -27,7 +27,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def shared(df: DataFrame, value):
-    """Broadcast any Python value with its code; returns a function that gives it inside tasks."""
+    """Broadcast any Python value with its code; returns a function that gives it inside tasks.
+
+    The function's ``release`` frees the value everywhere once no task needs it any more.
+    """
     payload = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
     loaded = []
 
@@ -36,6 +39,7 @@ def shared(df: DataFrame, value):
             loaded.append(cloudpickle.loads(payload.value))
         return loaded[0]
 
+    get.release = payload.destroy
     return get
 
 
