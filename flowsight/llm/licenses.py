@@ -1,8 +1,9 @@
 """License scans with ordered signature rules behind a keyword prefilter.
 
-Every license has a name pattern; sentence patterns around the names give hundreds of signatures. A text is
-only searched near words that some signature needs, and of overlapping finds the one with the higher
-priority stays, then the longer one.
+Every license has a name pattern, and sentence patterns around the names give signatures; sentences of the notices
+themselves give further ones. A text is only searched near words that some signature needs. A find that lies within
+another one of higher priority, or within a longer one of the same, is dropped. White space, also with the comment
+marks of source code after a line break, counts as one space.
 """
 
 from __future__ import annotations
@@ -81,21 +82,64 @@ _GAP = r"(?:the |a |an )?(?:terms of )?(?:the )?"
 SENTENCES = [
     (r"spdx-license-identifier: ?{name}", 50, 1.0),
     (rf"(?:licensed|released|distributed|published|available|provided) under {_GAP}{{name}}(?: licen[cs]e)?", 40, 0.95),
+    (rf"under {_GAP}{{name}}(?: licen[cs]e)?", 32, 0.8),
     (rf"licen[cs]e: ?{_GAP}{{name}}(?: licen[cs]e)?", 35, 0.9),
     (rf"(?:subject to|governed by|covered by) {_GAP}{{name}}(?: licen[cs]e)?", 30, 0.85),
     (r"{name} licen[cs]e(?:d)?", 20, 0.7),
 ]
-#: Signatures that name no license of the table: label, keyword, pattern, priority, confidence.
+_GNU = r"under the terms of the gnu {0} as published by the free software foundation.{{0,60}}?version {1}"
+#: Sentences of notices: label, keyword, pattern, priority, confidence.
 NOTICES = [
+    ("gpl-2", "gnu", _GNU.format("general public license", r"2(?!\.?[0-9])"), 50, 1.0),
+    ("gpl-3", "gnu", _GNU.format("general public license", r"3(?!\.?[0-9])"), 50, 1.0),
+    ("lgpl-2", "gnu", _GNU.format("library general public license", "2"), 50, 1.0),
+    ("lgpl-2.1", "gnu", _GNU.format("lesser general public license", r"2\.1"), 50, 1.0),
+    ("lgpl-3", "gnu", _GNU.format("lesser general public license", r"3(?!\.?[0-9])"), 50, 1.0),
+    ("agpl-3", "gnu", _GNU.format("affero general public license", r"3(?!\.?[0-9])"), 50, 1.0),
+    ("apache-2", "compliance", r"you may not use this file except in compliance with the license\. you may obtain a copy of the "
+                               r"license at:? <?https?://www\.apache\.org/licenses/license-2\.0", 50, 1.0),
+    ("apache-2", "apache", r"apache\.org/licenses/license-2\.0", 45, 0.9),
+    ("mit", "permission", r"permission is hereby granted, free of charge, to any person obtaining a copy", 45, 0.95),
+    ("mit", "substantial", r"shall be included in all copies or substantial portions of the software", 45, 0.9),
+    ("mit", "opensource", r"opensource\.org/licenses?/mit(?![a-z0-9-])", 45, 0.9),
+    ("x11", "advertising", r"except as contained in this notice, the names? of .{1,120}? shall not be used in advertising", 45, 0.9),
+    ("isc", "permission", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose", 45, 0.95),
+    ("0bsd", "permission", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee "
+                           r"is hereby granted\.", 46, 0.95),
+    ("bsd-3-clause", "redistribution", r"redistribution and use in source and binary forms[^.]{0,80}permitted", 30, 0.8),
+    ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice", 45, 0.85),
+    ("bsd-3-clause", "endorse", r"names? of .{1,160}? may (?:not )?be used to endorse or promote products derived from this software", 45, 0.95),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display", 45, 0.95),
+    ("mpl-2", "mozilla", r"subject to the terms of the mozilla public license, v\. 2\.0", 50, 1.0),
+    ("mpl-1.1", "mozilla", r"contents of this file are subject to the mozilla public license version 1\.1", 50, 1.0),
+    ("epl-1", "eclipse", r"made available under the terms of the eclipse public license v?1\.0", 50, 1.0),
+    ("epl-2", "eclipse", r"made available under the terms of the eclipse public license v?(?:\. )?2\.0", 50, 1.0),
+    ("cddl", "distribution", r"subject to the terms of the common development and distribution license", 50, 1.0),
+    ("gfdl", "documentation", r"modify this document under the terms of the gnu free documentation license", 50, 1.0),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such", 45, 0.95),
+    ("boost", "boost", r"distributed under the boost software license, version 1\.0", 50, 1.0),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain", 50, 1.0),
+    ("wtfpl", "want", r"do what the fuck you want to(?: public license)?", 45, 0.95),
+    ("beerware", "retain", r"as long as you retain this notice you can do whatever you want with this stuff", 45, 0.95),
+    ("ofl", "font", r"this font software is licensed under the sil open font license", 50, 1.0),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project", 45, 0.9),
+    ("ms-pl", "microsoft", r"microsoft public license", 40, 0.9),
+    ("cc0", "creativecommons", r"creativecommons\.org/publicdomain/zero/1\.0", 50, 1.0),
+    ("cc-by", "creativecommons", r"creativecommons\.org/licenses/by/[1-4]\.[05]", 50, 1.0),
+    ("cc-by-sa", "creativecommons", r"creativecommons\.org/licenses/by-sa/[1-4]\.[05]", 50, 1.0),
+    ("cc-by-nd", "creativecommons", r"creativecommons\.org/licenses/by-nd/[1-4]\.[05]", 50, 1.0),
+    ("cc-by-nc", "creativecommons", r"creativecommons\.org/licenses/by-nc/[1-4]\.[05]", 50, 1.0),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons\.org/licenses/by-nc-sa/[1-4]\.[05]", 50, 1.0),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons\.org/licenses/by-nc-nd/[1-4]\.[05]", 50, 1.0),
     ("all-rights-reserved", "reserved", r"all rights reserved", 10, 0.8),
     ("public-domain", "domain", r"(?:in|into|to) the public domain", 10, 0.7),
-    ("proprietary", "proprietary", r"proprietary and confidential", 15, 0.8),
-    ("bsd-3-clause", "redistribution", r"redistribution and use in source and binary forms[^.]*permitted", 45, 0.8),
-    ("mit", "permission", r"permission is hereby granted, free of charge, to any person obtaining a copy", 45, 0.95),
-    ("isc", "permission", r"permission to use, copy, modify, and/or distribute this software for any purpose", 45, 0.95),
+    ("proprietary", "proprietary", r"proprietary and confidential|confidential and proprietary", 15, 0.8),
+    ("proprietary", "unauthorized", r"unauthorized copying of this file, via any medium,? is strictly prohibited", 45, 0.95),
 ]
-#: Bytes searched on each side of a keyword.
-AROUND = 160
+#: Bytes searched on each side of a keyword. No signature is longer.
+AROUND_NAMES, AROUND_NOTICES = 160, 320
+#: White space that is not a single space, with comment marks at the beginning of a line.
+_GAPS = re.compile(rb"[ ]*[\t-\r][\t-\r ]*(?:(?:/?\*+|//+|#+|;+|--)[ \t]+)?[\t-\r ]*|  +")
 
 RESULT = ("struct<n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,base_labels:string,"
           "labels:string,score:double>")
@@ -108,6 +152,7 @@ class Signature:
     pattern: re.Pattern
     priority: int
     confidence: float
+    around: int = AROUND_NAMES
 
 
 def signatures() -> list[Signature]:
@@ -115,16 +160,16 @@ def signatures() -> list[Signature]:
     rules = [Signature(label, keyword, re.compile(r"(?<![a-z0-9])" + sentence.format(name=f"(?:{name})") + r"(?![a-z0-9])"),
                        priority, confidence)
              for sentence, priority, confidence in SENTENCES for label, keyword, name in LICENSES]
-    rules += [Signature(label, keyword, re.compile(pattern), priority, confidence)
+    rules += [Signature(label, keyword, re.compile(pattern), priority, confidence, AROUND_NOTICES)
               for label, keyword, pattern, priority, confidence in NOTICES]
     return sorted(rules, key=lambda r: -r.priority)
 
 
 def resolve(finds: list[tuple[int, int, int, Signature]]) -> list[Signature]:
-    """Keep of overlapping finds (start, end, order, rule) the one with the higher priority, then the longer."""
+    """Drop finds (start, end, order, rule) that lie within one of higher priority, or a longer one of the same."""
     kept: list[tuple[int, int, Signature]] = []
     for start, end, _, rule in sorted(finds, key=lambda f: (-f[3].priority, f[0] - f[1], f[0], f[2])):
-        if all(end <= s or start >= e for s, e, _ in kept):
+        if not any(s <= start and end <= e for s, e, _ in kept):
             kept.append((start, end, rule))
     return [rule for _, _, rule in kept]
 
@@ -159,15 +204,17 @@ class Scanner:
         finds: dict[int, dict[tuple, tuple]] = {}
         data = memoryview(text.data)
         for doc, (begin, stop) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-            for keyword in self.keywords.finditer(data[begin:stop]):
-                start = max(begin, begin + keyword.start() - AROUND)
-                end = min(stop, begin + keyword.end() + AROUND)
-                # One character per byte keeps places comparable; line breaks count as spaces.
-                near = re.sub(r"\s", " ", text.data[start:end].tobytes().decode("latin-1").lower())
+            if not self.keywords.search(data[begin:stop]):
+                continue
+            spaced = _GAPS.sub(b" ", data[begin:stop])
+            # One character per byte keeps places comparable.
+            lower = spaced.decode("latin-1").lower()
+            for keyword in self.keywords.finditer(spaced):
                 for order, rule in self.rules[keyword[0].decode().lower()]:
-                    for m in rule.pattern.finditer(near):
-                        place = (start + m.start(), start + m.end(), order)
-                        finds.setdefault(doc, {})[place] = (*place, rule)
+                    # The stretch ends with a whole word, so that no name is found in a part of one.
+                    end = lower.find(" ", keyword.end() + rule.around)
+                    for m in rule.pattern.finditer(lower, max(0, keyword.start() - rule.around), end if end >= 0 else len(lower)):
+                        finds.setdefault(doc, {})[m.start(), m.end(), order] = (m.start(), m.end(), order, rule)
         return {doc: resolve(list(found.values())) for doc, found in finds.items()}
 
     def scan(self, column: pa.Array) -> pa.Array:

@@ -250,13 +250,55 @@ CC0; CC-BY-NC-ND; CC-BY-NC-SA; CC-BY-NC; CC-BY-ND; CC-BY-SA; CC-BY 4.0; Creative
 Creative Commons Attribution-NonCommercial; Creative Commons Attribution-ShareAlike; Creative Commons Attribution"""
 
 
+# Sentences as license notices have them.
+NOTICES = """All rights reserved
+in the public domain
+Proprietary and confidential
+Redistribution and use in source and binary forms are permitted
+Permission is hereby granted, free of charge, to any person obtaining a copy
+Permission to use, copy, modify, and/or distribute this software for any purpose
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
+under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License
+under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License
+under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License
+under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License
+under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 3.
+under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License
+you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+shall be included in all copies or substantial portions of the Software
+https://opensource.org/licenses/MIT
+Except as contained in this notice, the name of the X Consortium shall not be used in advertising
+Redistributions of source code must retain the above copyright notice
+Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software
+All advertising materials mentioning features or use of this software must display the following acknowledgement
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+The contents of this file are subject to the Mozilla Public License Version 1.1
+made available under the terms of the Eclipse Public License v1.0
+made available under the terms of the Eclipse Public License 2.0
+subject to the terms of the Common Development and Distribution License
+modify this document under the terms of the GNU Free Documentation License
+Altered source versions must be plainly marked as such
+Distributed under the Boost Software License, Version 1.0.
+This is free and unencumbered software released into the public domain
+do what the fuck you want to public license
+As long as you retain this notice you can do whatever you want with this stuff
+This Font Software is licensed under the SIL Open Font License, Version 1.1.
+This product includes software developed by the OpenSSL Project
+Microsoft Public License
+http://creativecommons.org/publicdomain/zero/1.0/
+http://creativecommons.org/licenses/by/4.0/
+http://creativecommons.org/licenses/by-sa/4.0/
+http://creativecommons.org/licenses/by-nd/4.0/
+http://creativecommons.org/licenses/by-nc/2.5/
+http://creativecommons.org/licenses/by-nc-sa/4.0/
+http://creativecommons.org/licenses/by-nc-nd/4.0/
+Unauthorized copying of this file, via any medium is strictly prohibited"""
+
+
 def test_every_license_signature_is_reached_by_its_keyword():
     sentences = ["SPDX-License-Identifier: {}", "licensed under {}", "License: {}", "governed by the {}", "\u201c{} license\u201d"]
     texts = [sentence.format(name) for name in LICENSE_NAMES.replace("\n", "; ").split("; ") for sentence in sentences]
-    texts += ["All rights reserved", "in the public domain", "Proprietary and confidential",
-              "Redistribution and use in source and binary forms are permitted",
-              "Permission is hereby granted, free of charge, to any person obtaining a copy",
-              "Permission to use, copy, modify, and/or distribute this software for any purpose"]
+    texts += NOTICES.splitlines()
     reached = set()
     for text, found in zip(texts, Scanner({}).scan(pa.array(texts)).to_pylist()):
         finds = [(m.start(), m.end(), order, rule) for order, rule in enumerate(signatures())
