@@ -1,95 +1,99 @@
 """How much frames that arrive late change the session table, one arriving file at a time.
 
-Every session keeps its greatest time and its earliest frame in Spark's state store. A batch is compared with them
-before it updates them, so earlier batches are never read again.
+A batch may hold many files; each is compared with all files before it. Per session only its greatest time and its
+earliest frame are stored, so frames of earlier batches are never read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowsight.operators.sessions import normalize_packets, with_session_key
 from flowsight.schemas import PACKETS
 from flowsight.sources import batches
 from flowsight.streaming.ingest import read_arrivals, start
-from flowsight.streaming.sessions import ROCKSDB
 
 DIRECTION = ["src_ip", "src_port", "dst_ip", "dst_port"]
-_ORDER = ["frame_time_epoch", "file_id", "frame_number"]
-STATE = ("greatest double, frame_time_epoch double, file_id bigint, frame_number bigint, src_ip string, src_port int, "
-         "dst_ip string, dst_port int")
 COUNTS = ["frames", "late_frames", "turned_sessions", "turned_frames"]
 EFFECTS = T.StructType([T.StructField(name, T.LongType()) for name in ("file_id", *COUNTS)])
-#: Frames without addresses belong to no session; they are dealt to this many groups.
-_SPREAD = 64
-
-
-def _plain(values) -> tuple:
-    """Values as the state store takes them; missing ones are None."""
-    return tuple(None if pd.isna(v) else v.item() if hasattr(v, "item") else v for v in values)
-
-
-def _rank(first: tuple) -> tuple:
-    """Order of a session's frames; a missing time comes first, as in the session table."""
-    return tuple((v is not None, v or 0) for v in first[:len(_ORDER)])
-
-
-def _compare(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Effect of one batch's frames on their session."""
-    known = state.exists
-    greatest, *earliest = state.get if known else (None,)
-    before, first, top = tuple(earliest), tuple(earliest) or None, greatest
-    count = late = 0
-    file_id = None
-    for part in frames:
-        file_id = int(part["file_id"].iloc[0])
-        if part["session_id"].isna().iloc[0]:
-            yield pd.DataFrame([(file_id, 0, 0, 0, 0)], columns=EFFECTS.names)
-            return
-        times = part["frame_time_epoch"]
-        count += len(part)
-        if greatest is not None:
-            late += int((times < greatest).sum())
-        if times.notna().any():
-            top = float(times.max()) if top is None else max(top, float(times.max()))
-        own = _plain(part.sort_values(_ORDER, na_position="first").iloc[0][[*_ORDER, *DIRECTION]])
-        first = own if first is None else min(first, own, key=_rank)
-    # Chunks with missing values come as floats.
-    first = tuple(int(v) if v is not None and i in (1, 2, 4, 6) else v for i, v in enumerate(first))
-    state.update((top, *first))
-    turned = known and first[len(_ORDER):] != before[len(_ORDER):]
-    yield pd.DataFrame([(file_id, count, late, int(turned), count * turned)], columns=EFFECTS.names)
-
-
-def stream_late_frames(spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True):
-    """Start measuring the packet files that arrive in ``landing``; each holds one capture and is a batch of its own.
-
-    The state store and the batch log carry on after a stop, so no file is counted twice or left out.
+_FIRST = T.StructType([
+    T.StructField("frame_time_epoch", T.DoubleType()), T.StructField("file_id", T.LongType()), T.StructField("frame_number", T.LongType()),
+    T.StructField("direction", T.StructType([T.StructField(name, T.IntegerType() if "port" in name else T.StringType()) for name in DIRECTION]))])
+#: The greatest time and the earliest frame of a session in one batch.
+STATE = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("protocol", T.IntegerType()),
+                      T.StructField("greatest", T.DoubleType()), T.StructField("first", _FIRST)])
+_SESSION = ["session_id", "protocol"]
+
+
+def _of(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on keys that may be NULL."""
+    named = others.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(named, same, how).drop(*[f"_{k}" for k in keys])
+
+
+def _addressed(frames: DataFrame) -> DataFrame:
+    """Frames with addresses and their session; a time that is no number counts as missing."""
+    return with_session_key(normalize_packets(frames)).withColumn("frame_time_epoch", F.nanvl("frame_time_epoch", F.lit(None).cast("double")))
+
+
+def _extremes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_SESSION).agg(F.max("greatest").alias("greatest"), F.min("first").alias("first"))
+
+
+def _steps(frames: DataFrame) -> DataFrame:
+    """Every session's frames in every file: their number, greatest time and earliest one."""
+    first = F.struct("frame_time_epoch", "file_id", "frame_number", F.struct(*DIRECTION).alias("direction"))
+    return _addressed(frames).groupBy(*_SESSION, "file_id").agg(
+        F.count("*").alias("frames"), F.max("frame_time_epoch").alias("greatest"), F.min(first).alias("first"))
+
+
+def _effects(frames: DataFrame, steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """What every file of a batch changes, given the state stored before it."""
+    known = _extremes(_of(stored, steps.select(*_SESSION), _SESSION, "left_semi"))
+    # The stored state comes before all files of the batch.
+    earlier = Window.partitionBy(*_SESSION).orderBy(F.col("step").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    walked = steps.withColumn("step", F.col("file_id")).unionByName(known, allowMissingColumns=True).select(
+        *_SESSION, "file_id", "frames", "first", F.max("greatest").over(earlier).alias("reached"),
+        F.min("first").over(earlier).alias("before")).where("frames is not null")
+    now = F.least("before", "first")["direction"]
+    turned = (F.col("before").isNotNull() & ~now.eqNullSafe(F.col("before")["direction"])).cast("bigint")
+    walked = walked.withColumn("turned", turned)
+    reached = walked.where("reached is not null").select(*_SESSION, "file_id", "reached")
+    late = _of(_addressed(frames).select(*_SESSION, "file_id", "frame_time_epoch"), reached, [*_SESSION, "file_id"], "inner").where(
+        "frame_time_epoch < reached")
+    zero = F.lit(0).cast("bigint")
+    parts = [
+        walked.select("file_id", "frames", zero.alias("late_frames"), F.col("turned").alias("turned_sessions"),
+                      (F.col("turned") * F.col("frames")).alias("turned_frames")),
+        late.groupBy("file_id").agg(F.count("*").alias("late_frames")).select(
+            "file_id", zero.alias("frames"), "late_frames", zero.alias("turned_sessions"), zero.alias("turned_frames")),
+        # Files without addressed frames give zeros.
+        frames.select("file_id").distinct().select("file_id", *[zero.alias(c) for c in COUNTS])]
+    every = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return every.groupBy("file_id").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def stream_late_frames(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,
+                       available_now: bool = True):
+    """Start measuring the packet files that arrive in ``landing``; each holds one capture.
+
+    Files count one by one, those of a batch in file_id order, so the size of batches changes no result. The stored
+    state and the batch log carry on after a stop, so no file is counted twice or left out.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    frames = read_arrivals(spark, landing, PACKETS, 1)
-    columns = [*_ORDER, *DIRECTION, "session_id", "protocol"]
-    sessions = with_session_key(normalize_packets(frames)).select(*columns, F.lit(0).alias("spread"))
-    # Frames without addresses only tell that their file arrived.
-    others = frames.where("ip_src is null or ip_dst is null").select(
-        *_ORDER, *[F.lit(None).cast(sessions.schema[c].dataType).alias(c) for c in columns[len(_ORDER):]],
-        F.coalesce(F.pmod("frame_number", F.lit(_SPREAD)), F.lit(0)).cast("int").alias("spread"))
-    effects = sessions.unionByName(others).groupBy("session_id", "protocol", "spread").applyInPandasWithState(
-        _compare, EFFECTS, STATE, "update", GroupStateTimeout.NoTimeout)
-
     def write(batch: DataFrame, batch_id: int, key: str) -> None:
         name = batches.new_batch(batch_id)
-        batches.write(batch.groupBy("file_id").agg(*[F.sum(c).alias(c) for c in COUNTS]), table, "effects", name)
-        batches.commit(spark, table, name, "effects", key)
-
-    return start(spark, effects, table, checkpoint, write, available_now, mode="update")
+        steps = _steps(batch).cache()
+        try:
+            batches.write(_effects(batch, steps, batches.read(spark, table, "state", STATE)), table, "effects", name)
+            batches.write(_extremes(steps), table, "state", name)
+            batches.commit(spark, table, name, "effects", key)
+        finally:
+            steps.unpersist()
+
+    return start(spark, read_arrivals(spark, landing, PACKETS, files_per_batch), table, checkpoint, write, available_now)
 
 
 def late_frames(spark: SparkSession, table: str) -> DataFrame:

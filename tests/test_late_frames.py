@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from flowsight.operators.sessions import normalize_packets, with_session_key
+from flowsight.sources import batches
 from flowsight.streaming.late import late_frames, stream_late_frames
 
 
@@ -51,3 +52,15 @@ def test_effects_equal_a_plain_walk_across_a_restart(spark, sf001, tmp_path):
     expected = plain(packets)
     assert found == expected and expected[files] == (0, 0, 0, 0)
     assert all(expected[i][1] and expected[i][2] for i in range(1, files))
+
+
+def test_many_files_in_a_batch_count_one_by_one(spark, sf001, tmp_path):
+    # The packets are dealt anew to made-up files, so that sessions span files.
+    packets = spark.read.parquet(f"{sf001}/packets.parquet").withColumn(
+        "file_id", F.pmod(F.xxhash64("file_id", "frame_number"), F.lit(5))).cache()
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("in", "table", "checkpoint"))
+    for ids in (range(2), range(2, 5)):
+        stage(packets, landing, ids)
+        stream_late_frames(spark, landing, table, checkpoint, files_per_batch=9).awaitTermination()
+    assert {r.file_id: tuple(r)[1:] for r in late_frames(spark, table).collect()} == plain(packets)
+    assert batches.log(spark, table).count() == 2
