@@ -68,3 +68,16 @@ def test_boosted_probabilities_and_early_stop(spark, split):
     assert acc > 0.5
     imp = ml.feature_importance(model)
     assert sum(v for _, v in imp) == pytest.approx(1.0)
+
+
+def test_forest_does_not_depend_on_where_rows_lie(spark):
+    rows = spark.range(600).selectExpr("cast(id as string) as flow_id", "id % 17 as a", "id * 7 % 23 as b",
+                                       "if(id % 17 > 8, 'x', 'y') as label", "1.0D as weight")
+    cores = spark.sparkContext.defaultParallelism
+    found = []
+    for parts in (1, 3):
+        dealt = rows.repartition(parts, "label")
+        assert ml.spread(dealt, "flow_id").rdd.getNumPartitions() == cores
+        model = ml.train_forest(dealt, ["a", "b"], ml.ForestPreset(trees=5, depth=4, leaf=5), ["x", "y"])
+        found.append([r.p_x for r in ml.predict(model, rows, keep=["flow_id"]).orderBy("flow_id").collect()])
+    assert found[0] == pytest.approx(found[1]) and len(found[0]) == 600
