@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from flowsight.operators.labels import RULES, label_flows, rules_table
 from flowsight.schemas import LABELS_BY_SEVERITY
 
+#: Frames from which on a session's frames are not brought together to be joined to its label.
+LARGE_SESSION = 100_000
+
 
 def labeled_sessions(sessions: DataFrame, rules=RULES) -> DataFrame:
     """Sessions joined to their labels on session_id = flow_id.
@@ -293,19 +296,31 @@ def label_summary_by_folder(packets: DataFrame, files: DataFrame) -> DataFrame:
 def malicious_frames(packets: DataFrame) -> DataFrame:
     """Every packet row, in both directions, of the sessions labelled malicious, with session and rule.
 
-    Frames are never grouped by session: only the keys of malicious sessions are joined to them.
+    Frames are never grouped by session: only the keys of malicious sessions are joined to them. Sessions with at least
+    ``LARGE_SESSION`` frames are few and joined by broadcast, so that no task gets all frames of one of them.
     """
     from flowsight.functions.keys import session_key
     from flowsight.operators.labels import with_labels
     from flowsight.operators.sessions import sessionize
 
-    found = with_labels(sessionize(packets)).where("label = 'malicious'").select(
-        "session_id", F.col("protocol").alias("_protocol"), "rule_id")
+    found = with_labels(sessionize(packets)).select(
+        "session_id", F.col("protocol").alias("_protocol"), "packet_count",
+        F.when(F.col("label") == "malicious", F.col("rule_id")).alias("rule_id"))
+    large = found.where(F.col("packet_count") >= LARGE_SESSION).select(
+        F.col("session_id").alias("_large"), F.col("_protocol").alias("_large_protocol"), F.col("rule_id").alias("_large_rule"))
+    small = found.where((F.col("packet_count") < LARGE_SESSION) & F.col("rule_id").isNotNull()).drop("packet_count")
+
     key = session_key(F.col("ip_src"), F.coalesce("tcp_srcport", "udp_srcport"), F.col("ip_dst"),
                       F.coalesce("tcp_dstport", "udp_dstport"), F.col("ip_proto"))
     frames = packets.where("ip_src is not null and ip_dst is not null").withColumn("_session", key)
-    same = (F.col("_session") == F.col("session_id")) & F.col("ip_proto").eqNullSafe(F.col("_protocol"))
-    return frames.join(found, same).select("session_id", "rule_id", *packets.columns)
+    same = (F.col("_session") == F.col("_large")) & F.col("ip_proto").eqNullSafe(F.col("_large_protocol"))
+    frames = frames.join(F.broadcast(large), same, "left").where("_large is null or _large_rule is not null")
+    # Frames that have their rule by now get keys that no session has, one for each task.
+    dealt = F.when(F.col("_large").isNull(), F.col("_session")).otherwise(F.concat("_session", F.lit("#"), F.spark_partition_id()))
+    same = (F.col("_dealt") == F.col("session_id")) & F.col("ip_proto").eqNullSafe(F.col("_protocol"))
+    rule = F.coalesce("_large_rule", "rule_id")
+    return frames.withColumn("_dealt", dealt).join(small, same, "left").where(rule.isNotNull()).select(
+        F.col("_session").alias("session_id"), rule.alias("rule_id"), *packets.columns)
 
 
 def dedupe_label_impact(packets: DataFrame, files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from flowsight.operators import features, labels, sessions
+from flowsight.operators import features, labels, reports, sessions
 from flowsight.schemas import PACKETS
 
 from .conftest import duck
@@ -178,3 +178,27 @@ def test_label_reports_scan_packets_once(spark, sf01):
     df = flows.label_summary(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("packets.parquet") == 1
+
+
+def test_frames_of_a_large_malicious_session_stay_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reports, "LARGE_SESSION", 100)
+    # Made up for the test: a long transfer without handshake, a scan, a large harmless session and one without protocol.
+    rows = [frame(i, float(i), 60, "10.0.0.2", 4000, "9.9.9.9", 443, 6, 64, "0x0010") for i in range(400)]
+    rows += [frame(1000, 1.0, 60, "10.0.0.3", 4000, "9.9.9.9", 22, 6, 64, "0x0002")]
+    rows += [frame(2000 + i, i / 100, 60, "10.0.0.4", 4000, "9.9.9.9", 53, 17, 64) for i in range(300)]
+    rows += [frame(3000 + i, float(i), 60, "10.0.0.5", None, "9.9.9.9", None, None, 64) for i in range(200)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        packets = spark.createDataFrame(rows, PACKETS).repartition(8)
+        found = reports.malicious_frames(packets).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    by_rule = {(r["session_id"], r["rule_id"], r["frame_number"]) for r in found}
+    assert len(found) == len(by_rule) == 601
+    assert {(s, r) for s, r, _ in by_rule} == {
+        ("10.0.0.2:4000-9.9.9.9:443-6", "R2"), ("10.0.0.3:4000-9.9.9.9:22-6", "R1"), ("10.0.0.5:0-9.9.9.9:0-0", "R2")}
+    assert len({r["task"] for r in found if r["ip_src"] == "10.0.0.2"}) > 1
